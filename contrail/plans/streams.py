@@ -309,3 +309,54 @@ def exclude_listed_words(spark: SparkSession, base_dir: str,
     st.running_counts_excluding(_texts(spark, base_dir), blocklist, f"{out}/counts",
                                 f"{out}/_checkpoint")
     return latest_snapshot(spark, f"{out}/counts/words")
+
+
+# ------------------------------------------------------------ learners --
+
+def streaming_kmeans(spark: SparkSession, base_dir: str, k: int = 4) -> DataFrame:
+    """Update k-means centres from the embedding stream and label the vectors with the result.
+
+    The training stream is the embeddings table; the second, labelled stream
+    is the same table read again and assigned to the final centres.
+    """
+    from contrail.streaming import learn
+
+    out = job_dir(spark, "streaming_kmeans")
+    dim = len(read_table(spark, base_dir, "embeddings").filter(F.col("embedding").isNotNull())
+              .select("embedding").first()[0])
+    train = read_stream_table(spark, base_dir, "embeddings").filter(
+        F.col("embedding").isNotNull() & (F.size("embedding") == dim))
+    learn.streaming_kmeans(train, "embedding", k, dim, f"{out}/models", f"{out}/_checkpoint")
+    centres = learn.latest_state(spark, f"{out}/models")["centres"]
+    test = read_stream_table(spark, base_dir, "embeddings").filter(
+        F.col("embedding").isNotNull() & (F.size("embedding") == dim))
+    labelled = learn.label_with_centres(test, "embedding", centres).select("vec_id", "label", "cluster")
+    from contrail.streaming.sinks import run_available
+    run_available(labelled.writeStream.format("parquet").option("path", f"{out}/labelled"),
+                  f"{out}/_checkpoint_label")
+    return spark.read.parquet(f"{out}/labelled")
+
+
+def streaming_delay_regression(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Refine arrival-delay weights per batch of ontime14 messages; score the ontime13 stream.
+
+    Features are departure delay in hours (the target is arrival delay in
+    hours), so gradient steps are well scaled; predictions are reported in
+    minutes.
+    """
+    from contrail.streaming import learn
+    from contrail.streaming.sinks import run_available
+
+    out = job_dir(spark, "streaming_delay_regression")
+    train = (_flights(spark, base_dir, "ontime14")
+             .filter(F.col("dep_delay").isNotNull() & F.col("arr_delay").isNotNull())
+             .select((F.col("dep_delay") / 60).alias("dep_h"), (F.col("arr_delay") / 60).alias("arr_h")))
+    learn.streaming_linear_regression(train, ["dep_h"], "arr_h", f"{out}/models",
+                                      f"{out}/_checkpoint", step=0.5, iterations=20)
+    w = learn.latest_state(spark, f"{out}/models")["weights"]
+    test = (_flights(spark, base_dir, "ontime13").filter(F.col("dep_delay").isNotNull())
+            .select("topic", "partition", "offset", "dep_delay", "arr_delay",
+                    ((F.lit(w[0]) + F.lit(w[1]) * F.col("dep_delay") / 60) * 60).alias("prediction")))
+    run_available(test.writeStream.format("parquet").option("path", f"{out}/scored"),
+                  f"{out}/_checkpoint_score")
+    return spark.read.parquet(f"{out}/scored")
