@@ -93,8 +93,10 @@ def logistic_delay_classifier(fl: DataFrame, model_path: str | None = None,
     ``model_path`` is given; per-flight probabilities go to ``scores_path``.
     """
     train, test = split_by_year(delay_examples(fl))
+    # The penalty applies to the coefficients as they are: standardising first
+    # would shrink the penalty on rare one-hot airports and let them overfit.
     lr = LogisticRegression(labelCol="arr_del15", featuresCol="features", regParam=0.01,
-                            elasticNetParam=0.0)
+                            elasticNetParam=0.0, standardization=False)
     model = Pipeline(stages=[*feature_stages(), lr]).fit(train)
     if model_path:
         model.write().overwrite().save(model_path)
@@ -110,7 +112,10 @@ def logistic_delay_classifier(fl: DataFrame, model_path: str | None = None,
 def forest_delay_classifier(fl: DataFrame) -> DataFrame:
     """Random forest (10 trees, depth 5) of late arrival; held-out AUC and accuracy."""
     train, test = split_by_year(delay_examples(fl))
-    rf = RandomForestClassifier(labelCol="arr_del15", numTrees=10, maxDepth=5, seed=1)
+    # Every split may use every feature: with hundreds of one-hot slots a random
+    # subset would rarely offer the departure delay, the dominant signal.
+    rf = RandomForestClassifier(labelCol="arr_del15", numTrees=10, maxDepth=5, seed=1,
+                                featureSubsetStrategy="all")
     pred = Pipeline(stages=[*feature_stages(), rf]).fit(train).transform(test)
     return _binary_metrics(pred, "probability", with_pr=False)
 
@@ -171,10 +176,19 @@ def linear_delay_regression(fl: DataFrame, coefficients_path: str | None = None)
 
 
 def boosted_delay_regression(fl: DataFrame) -> DataFrame:
-    """Gradient-boosted trees (10 iterations) of arrival delay; held-out RMSE and R^2."""
+    """Gradient-boosted trees (10 iterations) of arrival delay; held-out RMSE and R^2.
+
+    The trees model the delay gained or recovered en route (arr_delay -
+    dep_delay) and the prediction adds the departure delay back. Trees
+    predict constants per leaf, so they cannot follow the arrival delay of
+    rare extreme departures (kept in the data as real flights); the en-route
+    gain has no such range.
+    """
     train, test = split_by_year(delay_examples(fl))
-    gbt = GBTRegressor(labelCol="arr_delay", maxIter=10, seed=1)
-    pred = Pipeline(stages=[*feature_stages(categorical=False), gbt]).fit(train).transform(test)
+    gain = F.col("arr_delay") - F.col("dep_delay")
+    gbt = GBTRegressor(labelCol="_gain", predictionCol="_gain_pred", maxIter=10, seed=1)
+    model = Pipeline(stages=[*feature_stages(categorical=False), gbt]).fit(train.withColumn("_gain", gain))
+    pred = model.transform(test).withColumn("prediction", F.col("_gain_pred") + F.col("dep_delay"))
     return _regression_metrics(pred, ["rmse", "r2"])
 
 
