@@ -151,7 +151,8 @@ def trim_actors(movies: DataFrame, changes: DataFrame) -> DataFrame:
     def fold(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(["ts", "change_id"])
         out = []
-        present = pdf["_present"].iloc[0] is True
+        flag = pdf["_present"].iloc[0]
+        present = bool(pd.notna(flag) and flag)
         actors = pdf["actors"].iloc[0]
         actors = list(actors) if actors is not None else None
         for cid, y, t, m in zip(pdf["change_id"], pdf["year"], pdf["title"], pdf["min_actors"]):
