@@ -51,9 +51,10 @@ def delay_examples(fl: DataFrame) -> DataFrame:
                     (F.col("flight_date") < F.lit("2008-01-01").cast("date")).alias("_train")))
 
 
-def split_by_year(examples: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Train on flights before 2008, test on 2008 and later."""
-    return examples.filter(F.col("_train")), examples.filter(~F.col("_train"))
+def split_by_year(examples: DataFrame, label: str = "arr_del15") -> tuple[DataFrame, DataFrame]:
+    """Train on flights before 2008, test on 2008 and later; rows without a label are left out."""
+    labelled = examples.filter(F.col(label).isNotNull())
+    return labelled.filter(F.col("_train")), labelled.filter(~F.col("_train"))
 
 
 def feature_stages(categorical: bool = True, standardise: bool = False) -> list:
@@ -162,7 +163,7 @@ def _regression_metrics(pred: DataFrame, metrics: Sequence[str]) -> DataFrame:
 
 def linear_delay_regression(fl: DataFrame, coefficients_path: str | None = None) -> DataFrame:
     """Elastic-net linear model of arrival delay; held-out error metrics."""
-    train, test = split_by_year(delay_examples(fl))
+    train, test = split_by_year(delay_examples(fl), label="arr_delay")
     lr = LinearRegression(labelCol="arr_delay", regParam=0.3, elasticNetParam=0.8)
     model = Pipeline(stages=[*feature_stages(categorical=False), lr]).fit(train)
     if coefficients_path:
@@ -184,7 +185,7 @@ def boosted_delay_regression(fl: DataFrame) -> DataFrame:
     rare extreme departures (kept in the data as real flights); the en-route
     gain has no such range.
     """
-    train, test = split_by_year(delay_examples(fl))
+    train, test = split_by_year(delay_examples(fl), label="arr_delay")
     gain = F.col("arr_delay") - F.col("dep_delay")
     gbt = GBTRegressor(labelCol="_gain", predictionCol="_gain_pred", maxIter=10, seed=1)
     model = Pipeline(stages=[*feature_stages(categorical=False), gbt]).fit(train.withColumn("_gain", gain))
@@ -389,7 +390,7 @@ def text_classifier(docs: DataFrame, labels: DataFrame, model_path: str) -> Data
     """Train on labelled documents (label = quality), save, reload and score the unlabelled ones."""
     toks = token_column(docs).select("doc_id", "tokens")
     lab = labels.select("doc_id", F.col("quality").cast("double").alias("label"))
-    train = toks.join(lab, "doc_id")
+    train = toks.join(lab.filter(F.col("label").isNotNull()), "doc_id")
     text_pipeline().fit(train).write().overwrite().save(model_path)
     model = PipelineModel.load(model_path)
     unlabelled = toks.join(lab.select("doc_id"), "doc_id", "left_anti")
@@ -403,7 +404,8 @@ def tune_text_classifier(docs: DataFrame, labels: DataFrame, model_path: str | N
                          regs: Sequence[float] = (0.1, 0.01)) -> DataFrame:
     """3-fold cross-validated grid over hashed features and regularisation, scored by ROC AUC."""
     toks = token_column(docs).select("doc_id", "tokens")
-    train = toks.join(labels.select("doc_id", F.col("quality").cast("double").alias("label")), "doc_id")
+    train = toks.join(labels.select("doc_id", F.col("quality").cast("double").alias("label"))
+                      .filter(F.col("label").isNotNull()), "doc_id")
     pipe = text_pipeline()
     htf, lr = pipe.getStages()
     grid = ParamGridBuilder().addGrid(htf.numFeatures, list(features)).addGrid(lr.regParam, list(regs)).build()
