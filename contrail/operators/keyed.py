@@ -134,39 +134,32 @@ def add_rating(movies: DataFrame, changes: DataFrame) -> DataFrame:
 def trim_actors(movies: DataFrame, changes: DataFrame) -> DataFrame:
     """Drop the first actor while the list is longer than the request's limit.
 
-    Request i of a key succeeds when the list, shortened by the successes
-    before it, still has more than ``min_actors`` entries. The running count
-    r of successes follows r_i = min(r_{i-1} + 1, max(r_{i-1}, size - min_i)),
-    a fold over the key's ordered requests done per key in pandas.
+    Each request sees the list left by the previous one, so the requests of
+    a key are folded in (ts, change_id) order after the key's catalogue row.
     """
     reqs = _requests(changes, "trim_actors").select("change_id", "ts", "year", "title",
                                                     "min_actors")
-    cat = catalogue(movies).select(*MOVIE_KEY, "actors", F.lit(True).alias("_present"))
-    j = reqs.join(cat, MOVIE_KEY, "left")
+    cat = catalogue(movies).select(*MOVIE_KEY, "actors")
+    both = cat.withColumn("row_kind", F.lit(0)).unionByName(
+        reqs.withColumn("row_kind", F.lit(1)), allowMissingColumns=True)
     schema = T.StructType([
         T.StructField("change_id", T.LongType()), T.StructField("year", T.IntegerType()),
         T.StructField("title", T.StringType()), T.StructField("status", T.StringType()),
         T.StructField("actors", T.ArrayType(T.StringType()))])
 
-    def fold(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["ts", "change_id"])
-        out = []
-        flag = pdf["_present"].iloc[0]
-        present = bool(pd.notna(flag) and flag)
-        actors = pdf["actors"].iloc[0]
-        actors = list(actors) if actors is not None else None
-        for cid, y, t, m in zip(pdf["change_id"], pdf["year"], pdf["title"], pdf["min_actors"]):
-            if not present:
-                out.append((cid, y, t, "absent", None))
-                continue
-            if actors is not None and m is not None and not pd.isna(m) and len(actors) > m:
-                actors = actors[1:]
-                out.append((cid, y, t, "updated", list(actors)))
-            else:
-                out.append((cid, y, t, "refused", None if actors is None else list(actors)))
-        return pd.DataFrame(out, columns=schema.fieldNames())
-
-    return j.groupBy(*MOVIE_KEY).applyInPandas(fold, schema)
+    def step(state, q):
+        if q.row_kind == 0:
+            return {"actors": _listed(q.actors)}, []
+        if state is None:
+            return None, [(q.change_id, q.year, q.title, "absent", None)]
+        a = state["actors"]
+        if a is not None and _present(q.min_actors) and len(a) > q.min_actors:
+            state["actors"] = a[1:]
+            return state, [(q.change_id, q.year, q.title, "updated", list(state["actors"]))]
+        return state, [(q.change_id, q.year, q.title, "refused", None if a is None else list(a))]
+
+    return fold_by_key(both, MOVIE_KEY, ["row_kind", "ts", "change_id"], step,
+                       lambda key, state: [], schema)
 
 
 def conditional_delete(movies: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -209,71 +202,106 @@ REPLAY_SCHEMA = T.StructType([
     T.StructField("op", T.StringType()), T.StructField("applied", T.BooleanType())])
 
 
-def _replay_key(catalogue_rows: pd.DataFrame, reqs: pd.DataFrame) -> pd.DataFrame:
-    """Fold one key's ordered requests over its stored item (if any)."""
-    item = None
-    if len(catalogue_rows):
-        r = catalogue_rows.iloc[0]
-        item = {"plot": r["plot"], "rating": r["rating"], "genres": r["genres"],
-                "actors": r["actors"]}
-    year = title = None
-    if len(catalogue_rows):
-        year, title = catalogue_rows.iloc[0]["year"], catalogue_rows.iloc[0]["title"]
-    out = []
-    reqs = reqs.sort_values(["ts", "change_id"])
-    for q in reqs.itertuples(index=False):
-        year, title = q.year, q.title
-        applied = False
-        if q.op == "put":
-            item = {"plot": q.plot, "rating": q.rating, "genres": q.genres, "actors": q.actors}
+def fold_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], step, finish,
+                schema: T.StructType) -> DataFrame:
+    """Fold each key's rows in ``order`` with a Python state machine, one pass per partition.
+
+    Rows are hash-partitioned by key and sorted inside each partition, so a
+    task sees every key's rows together and in order; ``step(state, row)``
+    returns (state, output rows) and ``finish(key, state)`` the rows emitted
+    when a key ends. State is carried across Arrow batches of a partition.
+    One Python call handles a whole batch of many keys.
+    """
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = df.repartition(parts, *keys).sortWithinPartitions(*keys, *order)
+    names = schema.fieldNames()
+
+    def run(batches):
+        current, state = None, None
+        for pdf in batches:
+            out = []
+            for row in pdf.itertuples(index=False):
+                key = tuple(getattr(row, k) for k in keys)
+                if key != current:
+                    if current is not None:
+                        out += finish(current, state)
+                    current, state = key, None
+                state, rows = step(state, row)
+                out += rows
+            yield pd.DataFrame(out, columns=names)
+        if current is not None:
+            yield pd.DataFrame(finish(current, state), columns=names)
+
+    return ordered.mapInPandas(run, schema)
+
+
+def _present(v) -> bool:
+    return v is not None and not (isinstance(v, float) and pd.isna(v))
+
+
+def _listed(v):
+    """An array value from Arrow as a Python list (None stays None)."""
+    return None if v is None or (isinstance(v, float) and pd.isna(v)) else list(v)
+
+
+def _catalogue_and_requests(movies: DataFrame, requests: DataFrame) -> DataFrame:
+    """Catalogue rows (row_kind 0) followed by request rows (row_kind 1) in one table."""
+    cat = catalogue(movies).withColumn("row_kind", F.lit(0))
+    return cat.unionByName(requests.withColumn("row_kind", F.lit(1)), allowMissingColumns=True)
+
+
+def _replay_step(state, q):
+    """One request of the full replay; state is the item dict or None (absent)."""
+    if q.row_kind == 0:
+        return {"plot": q.plot, "rating": q.rating, "genres": _listed(q.genres),
+                "actors": _listed(q.actors)}, []
+    item, applied = state, False
+    if q.op == "put":
+        item = {"plot": q.plot, "rating": q.rating, "genres": _listed(q.genres),
+                "actors": _listed(q.actors)}
+        applied = True
+    elif item is not None and q.op == "update":
+        for f in ("plot", "rating", "actors"):
+            v = getattr(q, f)
+            if _present(v):
+                item[f] = _listed(v) if f == "actors" else v
+        applied = True
+    elif item is not None and q.op == "add_rating":
+        if _present(item["rating"]) and _present(q.rating):
+            item["rating"] = Decimal(item["rating"]) + Decimal(q.rating)
             applied = True
-        elif item is not None and q.op == "update":
-            for f in ("plot", "rating", "actors"):
-                v = getattr(q, f)
-                if v is not None and not (isinstance(v, float) and pd.isna(v)):
-                    item[f] = v
+    elif item is not None and q.op == "trim_actors":
+        a = item["actors"]
+        if a is not None and _present(q.min_actors) and len(a) > q.min_actors:
+            item["actors"] = list(a)[1:]
             applied = True
-        elif item is not None and q.op == "add_rating":
-            if item["rating"] is not None and q.rating is not None:
-                item["rating"] = Decimal(item["rating"]) + Decimal(q.rating)
-                applied = True
-        elif item is not None and q.op == "trim_actors":
-            a = item["actors"]
-            if a is not None and q.min_actors is not None and not pd.isna(q.min_actors) \
-                    and len(a) > q.min_actors:
-                item["actors"] = list(a)[1:]
-                applied = True
-        elif item is not None and q.op == "delete":
-            if q.max_rating is None or (item["rating"] is not None
-                                        and Decimal(item["rating"]) <= Decimal(q.max_rating)):
-                item = None
-                applied = True
-        out.append(("request", None, None, None, None, None, None, q.op, applied))
-    if item is not None:
-        def seq(v):
-            return None if v is None else list(v)
-        out.append(("item", int(year), title, item["plot"], item["rating"], seq(item["genres"]),
-                    seq(item["actors"]), None, None))
-    return pd.DataFrame(out, columns=REPLAY_SCHEMA.fieldNames())
+    elif item is not None and q.op == "delete":
+        if not _present(q.max_rating) or (_present(item["rating"])
+                                          and Decimal(item["rating"]) <= Decimal(q.max_rating)):
+            item = None
+            applied = True
+    return item, [("request", None, None, None, None, None, None, q.op, applied)]
+
+
+def _replay_finish(key, item):
+    if item is None:
+        return []
+    rating = item["rating"] if _present(item["rating"]) else None
+    return [("item", int(key[0]), key[1], item["plot"], rating, item["genres"], item["actors"],
+             None, None)]
 
 
 def apply_changes(movies: DataFrame, changes: DataFrame) -> DataFrame:
     """Replay every request per key in (ts, change_id) order over the catalogue.
 
-    The catalogue and the requests are co-grouped by key (one shuffle each),
-    so every key's fold sees its stored item and its own requests only.
     Returns rows of kind 'item' (final catalogue) and kind 'request'
     (op, applied) for the per-op report.
     """
-    cat = catalogue(movies)
     reqs = changes.select("change_id", "ts", "op", "year", "title", "plot", "rating", "actors",
                           "genres", "min_actors", "max_rating")
-
-    def fold(cat_pdf: pd.DataFrame, req_pdf: pd.DataFrame) -> pd.DataFrame:
-        return _replay_key(cat_pdf, req_pdf)
-
-    return (cat.groupBy(*MOVIE_KEY).cogroup(reqs.groupBy(*MOVIE_KEY))
-               .applyInPandas(fold, REPLAY_SCHEMA))
+    both = _catalogue_and_requests(movies, reqs)
+    return fold_by_key(both, MOVIE_KEY, ["row_kind", "ts", "change_id"], _replay_step,
+                       _replay_finish, REPLAY_SCHEMA)
 
 
 # --------------------------------------------------------- key-value log ---

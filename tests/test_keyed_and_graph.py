@@ -175,3 +175,50 @@ def test_pagerank_equals_model(spark, iterations):
     want = pagerank_model(e, iterations)
     assert got.keys() == want.keys()
     assert np.allclose([got[k] for k in want], [want[k] for k in want])
+
+
+def replay_model(movies, changes):
+    """Plain sequential replay of every change request over the catalogue."""
+    items = {}
+    for m in movies:
+        info = m["info"]
+        items[(m["year"], m["title"])] = (
+            {"plot": info["plot"], "rating": info["rating"], "genres": info["genres"],
+             "actors": info["actors"]} if info is not None else
+            {"plot": None, "rating": None, "genres": None, "actors": None})
+    for q in sorted(changes, key=lambda r: (r["ts"], r["change_id"])):
+        k = (q["year"], q["title"])
+        it = items.get(k)
+        op = q["op"]
+        if op == "put":
+            items[k] = {"plot": q["plot"], "rating": q["rating"], "genres": q["genres"],
+                        "actors": q["actors"]}
+        elif it is None:
+            continue
+        elif op == "update":
+            for f in ("plot", "rating", "actors"):
+                if q[f] is not None:
+                    it[f] = q[f]
+        elif op == "add_rating":
+            if it["rating"] is not None and q["rating"] is not None:
+                it["rating"] = it["rating"] + q["rating"]
+        elif op == "trim_actors":
+            if it["actors"] is not None and q["min_actors"] is not None and len(it["actors"]) > q["min_actors"]:
+                it["actors"] = it["actors"][1:]
+        elif op == "delete":
+            if q["max_rating"] is None or (it["rating"] is not None and it["rating"] <= q["max_rating"]):
+                del items[k]
+    return items
+
+
+def test_apply_changes_equals_sequential_model(spark):
+    base = data_dir("sf0.01")
+    movies = read_table(spark, base, "movies")
+    changes = read_table(spark, base, "movie_changes")
+    want = replay_model([r.asDict(recursive=True) for r in movies.dropDuplicates(["year", "title"]).collect()],
+                        [r.asDict(recursive=True) for r in changes.collect()])
+    got = {(r.year, r.title): {"plot": r.plot, "rating": r.rating, "genres": r.genres, "actors": r.actors}
+           for r in keyed.apply_changes(movies, changes).filter("kind = 'item'").collect()}
+    assert got.keys() == want.keys()
+    for k in want:
+        assert got[k] == want[k], k
