@@ -67,3 +67,30 @@ def run_available(writer: DataStreamWriter, checkpoint: str, name: str | None =
     q.awaitTermination()
     if q.exception():
         raise q.exception()
+
+
+def per_batch(stream: DataFrame, query: Callable[[DataFrame], DataFrame], out: str,
+              checkpoint: str) -> None:
+    """Run a stateless query on each micro-batch alone and keep its result under the batch id."""
+    def write(batch: DataFrame, epoch: int) -> None:
+        query(batch).write.mode("overwrite").parquet(epoch_path(out, epoch))
+    run_available(stream.writeStream.foreachBatch(write), checkpoint)
+
+
+def socket_lines(spark: SparkSession, host: str, port: int, timestamps: bool = False) -> DataFrame:
+    """Text lines from a socket (testing only; not fault tolerant)."""
+    return (spark.readStream.format("socket").option("host", host).option("port", port)
+            .option("includeTimestamp", timestamps).load())
+
+
+def kafka_sink(df: DataFrame, servers: str, topic: str, checkpoint: str | None = None,
+               key: str | None = None):
+    """Publish rows as CSV text values (optionally keyed) to a Kafka topic, batch or stream."""
+    value = F.to_csv(F.struct(*[F.col(c) for c in df.columns if c != key]))
+    cols = [value.alias("value")] + ([F.col(key).cast("string").alias("key")] if key else [])
+    out = df.select(*cols)
+    if out.isStreaming:
+        return (out.writeStream.format("kafka").option("kafka.bootstrap.servers", servers)
+                .option("topic", topic).option("checkpointLocation", checkpoint).start())
+    out.write.format("kafka").option("kafka.bootstrap.servers", servers).option("topic", topic).save()
+    return None

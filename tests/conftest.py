@@ -24,6 +24,7 @@ def spark() -> SparkSession:
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="contrail-test-"))
+               .config("spark.sql.warehouse.dir", tempfile.mkdtemp(prefix="contrail-warehouse-"))
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
     yield session
