@@ -314,3 +314,46 @@ def distinct_routes(fl: DataFrame, market: DataFrame) -> DataFrame:
 def date_range(fl: DataFrame, start: str, end: str, date_col: str = "flight_date") -> DataFrame:
     """Rows whose date lies in [start, end]; on a date-partitioned table only those folders are read."""
     return fl.filter(F.col(date_col).between(F.lit(start).cast("date"), F.lit(end).cast("date")))
+
+
+# ------------------------------------------------------- delay breakdowns ---
+
+DELAY_CAUSES = ["carrier_delay", "weather_delay", "nas_delay", "security_delay",
+                "late_aircraft_delay"]
+
+
+def delay_causes(fl: DataFrame) -> DataFrame:
+    """Per carrier, minutes of arrival delay by cause and each cause's share of the total.
+
+    Rows without cause minutes add nothing; carriers without any cause minutes
+    get null shares.
+    """
+    sums = fl.groupBy("unique_carrier").agg(
+        *[F.sum(F.coalesce(F.col(c), F.lit(0.0))).alias(c) for c in DELAY_CAUSES])
+    total = sum((F.col(c) for c in DELAY_CAUSES[1:]), F.col(DELAY_CAUSES[0]))
+    return sums.select("unique_carrier", *DELAY_CAUSES, total.alias("total_minutes"),
+                       *[F.when(total > 0, F.col(c) / total).alias(f"{c}_share") for c in DELAY_CAUSES])
+
+
+def monthly_on_time_rate(fl: DataFrame) -> DataFrame:
+    """Per carrier and month, completed flights and the share arriving less than 15 minutes late."""
+    done = completed_flights(fl).filter(F.col("arr_del15").isNotNull())
+    return (done.groupBy("unique_carrier", "year", "month")
+            .agg(F.count(F.lit(1)).alias("flights"),
+                 F.avg((F.col("arr_del15") == 0).cast("double")).alias("on_time_rate")))
+
+
+def route_market_share(market: DataFrame) -> DataFrame:
+    """Per directed route (cleaned codes) and carrier, passengers and share of the route's passengers.
+
+    Totals per route are an aggregate joined back on the route key, so a busy
+    route is summed partially in every task.
+    """
+    pax = F.coalesce(F.col("passengers"), F.lit(0)).cast("long")
+    per = (market.select(clean_code("origin").alias("origin"), clean_code("dest").alias("dest"),
+                         "unique_carrier", pax.alias("p"))
+                 .groupBy("origin", "dest", "unique_carrier").agg(F.sum("p").alias("passengers")))
+    totals = per.groupBy("origin", "dest").agg(F.sum("passengers").alias("_route"))
+    return (per.join(totals, ["origin", "dest"])
+               .select("origin", "dest", "unique_carrier", "passengers",
+                       F.when(F.col("_route") > 0, F.col("passengers") / F.col("_route")).alias("share")))

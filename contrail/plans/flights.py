@@ -386,3 +386,90 @@ def distinct_routes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Directed pairs seen in flights or the passenger market."""
     return ops.distinct_routes(read_table(spark, base_dir, "ontime"),
                                read_table(spark, base_dir, "market"))
+
+
+# ------------------------------------------------------- delay breakdowns ---
+
+_CAUSES = ["carrier_delay", "weather_delay", "nas_delay", "security_delay", "late_aircraft_delay"]
+
+CARRIER_DELAY_CAUSES_SQL = (
+    "WITH s AS (SELECT unique_carrier, "
+    + ", ".join(f"sum(coalesce({c}, 0.0)) AS {c}" for c in _CAUSES)
+    + " FROM ontime GROUP BY unique_carrier), t AS (SELECT *, "
+    + " + ".join(_CAUSES) + " AS total_minutes FROM s)\nSELECT unique_carrier, "
+    + ", ".join(_CAUSES) + ", total_minutes, "
+    + ", ".join(f"CASE WHEN total_minutes > 0 THEN {c} / total_minutes END AS {c}_share" for c in _CAUSES)
+    + " FROM t")
+
+
+def carrier_delay_causes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Arrival-delay minutes per carrier split by cause, with each cause's share."""
+    return ops.delay_causes(read_table(spark, base_dir, "ontime"))
+
+
+MONTHLY_ON_TIME_RATE_SQL = f"""
+SELECT unique_carrier, year, month, CAST(count(*) AS BIGINT) AS flights,
+       avg(CASE WHEN arr_del15 = 0 THEN 1.0 ELSE 0.0 END) AS on_time_rate
+FROM ontime WHERE {_COMPLETED} AND arr_del15 IS NOT NULL
+GROUP BY unique_carrier, year, month
+"""
+
+
+def monthly_on_time_rate(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of completed flights arriving within 15 minutes, per carrier and month."""
+    return ops.monthly_on_time_rate(read_table(spark, base_dir, "ontime"))
+
+
+ROUTE_MARKET_SHARE_SQL = """
+WITH p AS (SELECT upper(trim(origin)) AS origin, upper(trim(dest)) AS dest, unique_carrier,
+                  CAST(sum(coalesce(passengers, 0)) AS BIGINT) AS passengers
+           FROM market GROUP BY 1, 2, 3),
+t AS (SELECT origin, dest, sum(passengers) AS r FROM p GROUP BY 1, 2)
+SELECT p.origin, p.dest, p.unique_carrier, p.passengers,
+       CASE WHEN t.r > 0 THEN p.passengers / t.r END AS share
+FROM p JOIN t USING (origin, dest)
+"""
+
+
+def route_market_share(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each carrier's share of the passengers on every route of the market table."""
+    return ops.route_market_share(read_table(spark, base_dir, "market"))
+
+
+# -------------------------------------------------------- serving store ---
+
+def publish_to_serving_store(spark: SparkSession, base_dir: str, store_format: str = "parquet",
+                             store_options: dict | None = None) -> DataFrame:
+    """Publish rankings, route delays and itineraries as serving tables keyed for lookups.
+
+    Each table is clustered by its partition key and sorted by its full key,
+    so a lookup reads few files and row groups. ``store_format`` may name a
+    wide-column or document store connector on the classpath (its options in
+    ``store_options``, with ``{table}`` replaced by the table name); the
+    default writes Parquet below the shared folder. Returns one manifest row
+    per table: name, partition key, sort key, rows and location.
+    """
+    fl = read_table(spark, base_dir, "ontime")
+    tables = {
+        "top_carriers_by_origin": (ops.top_carriers_by_origin(fl, 10), ["origin"], ["rank"]),
+        "top_destinations_by_origin": (ops.top_destinations_by_origin(fl, 10), ["origin"], ["rank"]),
+        "top_airlines_by_route": (ops.top_airlines_by_route(fl, 10), ["origin", "dest"], ["rank"]),
+        "route_mean_arrival_delay": (ops.route_mean_delay(fl), ["origin", "dest"], []),
+        "best_itineraries": (ops.best_itineraries(fl, 2008), ["origin", "hub", "dest"], ["flight_date"]),
+    }
+    root = job_dir(spark, "serving_store")
+    manifest = []
+    for name, (df, part, sort) in tables.items():
+        keys = part + sort
+        if store_format == "parquet":
+            location = f"{root}/{name}"
+            publish_table(df, location, keys)
+            rows = spark.read.parquet(location).count()
+        else:
+            opts = {k: v.replace("{table}", name) for k, v in (store_options or {}).items()}
+            laid = df.repartition(*part).sortWithinPartitions(*keys)
+            laid.write.format(store_format).options(**opts).mode("append").save()
+            location, rows = opts.get("table", name), df.count()
+        manifest.append((name, ",".join(part), ",".join(sort), rows, location))
+    return spark.createDataFrame(
+        manifest, "table string, partition_key string, sort_key string, rows bigint, location string")
