@@ -1,8 +1,9 @@
 """Graph iteration over edge tables: reachability (transitive closure) and PageRank.
 
-Each loop step is a join and an aggregate. The growing result is checkpointed
-into the shared checkpoint folder every step, so lineage stays one step deep
-and a lost executor recomputes at most one step.
+Each loop step is a join and an aggregate. Step results are persisted (memory
+and disk) and, every ``checkpoint_every`` steps, written as a reliable
+checkpoint into the shared checkpoint folder, so lineage never grows more
+than a few steps deep and a lost executor recomputes at most those steps.
 """
 
 from __future__ import annotations
@@ -19,7 +20,8 @@ def distinct_edges(df: DataFrame, src: str = "src", dst: str = "dst") -> DataFra
     return df.select(F.col(src).alias("src"), F.col(dst).alias("dst")).distinct()
 
 
-def transitive_closure(edges: DataFrame, max_steps: int | None = None) -> DataFrame:
+def transitive_closure(edges: DataFrame, max_steps: int | None = None,
+                       checkpoint_every: int = 3) -> DataFrame:
     """All pairs (src, dst) joined by a directed path, with the shortest hop count.
 
     Breadth-first and semi-naive: each step extends only the pairs first found
@@ -28,10 +30,12 @@ def transitive_closure(edges: DataFrame, max_steps: int | None = None) -> DataFr
     """
     spark = edges.sparkSession
     checkpoint_root(spark)
-    e = distinct_edges(edges).persist(StorageLevel.MEMORY_AND_DISK)
-    known = e.withColumn("hops", F.lit(1)).checkpoint()
+    level = StorageLevel.MEMORY_AND_DISK
+    e = distinct_edges(edges).persist(level)
+    known = e.withColumn("hops", F.lit(1)).persist(level)
     frontier = known
     step = 1
+    held = [e, known]
     while max_steps is None or step < max_steps:
         step += 1
         ext = (frontier.select("src", F.col("dst").alias("mid"))
@@ -39,16 +43,22 @@ def transitive_closure(edges: DataFrame, max_steps: int | None = None) -> DataFr
                        .select("src", "dst").distinct()
                        .join(known.select("src", "dst"), ["src", "dst"], "left_anti")
                        .withColumn("hops", F.lit(step))
-                       .checkpoint())
+                       .persist(level))
+        held.append(ext)
         if ext.isEmpty():
             break
-        known = known.unionByName(ext).checkpoint()
+        known = known.unionByName(ext)
+        known = known.checkpoint() if step % checkpoint_every == 0 else known.persist(level)
+        held.append(known)
         frontier = ext
-    e.unpersist()
+    known = known.checkpoint()
+    for d in held:
+        d.unpersist()
     return known.select("src", "dst", F.col("hops").cast("int").alias("hops"))
 
 
-def pagerank(edges: DataFrame, iterations: int = 10, damping: float = 0.85) -> DataFrame:
+def pagerank(edges: DataFrame, iterations: int = 10, damping: float = 0.85,
+             checkpoint_every: int = 4) -> DataFrame:
     """Unnormalised PageRank over distinct edges.
 
     Sources start at 1.0; each step a node sends rank / out-degree along each
@@ -63,12 +73,18 @@ def pagerank(edges: DataFrame, iterations: int = 10, damping: float = 0.85) -> D
                  Window.partitionBy("src")))
              .persist(StorageLevel.MEMORY_AND_DISK))
     ranks = links.select(F.col("src").alias("node")).distinct().withColumn("rank", F.lit(1.0))
-    for _ in range(iterations):
+    held = [links]
+    for i in range(1, iterations + 1):
         contrib = (links.join(ranks.withColumnRenamed("node", "src"), "src")
                         .select(F.col("dst").alias("node"),
                                 (F.col("rank") / F.col("outdeg")).alias("c")))
         ranks = (contrib.groupBy("node")
-                        .agg((F.lit(1.0 - damping) + F.lit(damping) * F.sum("c")).alias("rank"))
-                        .checkpoint())
-    links.unpersist()
+                        .agg((F.lit(1.0 - damping) + F.lit(damping) * F.sum("c")).alias("rank")))
+        if i % checkpoint_every == 0 or i == iterations:
+            ranks = ranks.checkpoint()
+        else:
+            ranks = ranks.persist(StorageLevel.MEMORY_AND_DISK)
+            held.append(ranks)
+    for d in held:
+        d.unpersist()
     return ranks

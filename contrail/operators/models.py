@@ -100,7 +100,7 @@ def logistic_delay_classifier(fl: DataFrame, model_path: str | None = None,
                             elasticNetParam=0.0, standardization=False)
     model = Pipeline(stages=[*feature_stages(), lr]).fit(train)
     if model_path:
-        model.write().overwrite().save(model_path)
+        model.write().save(model_path)
         model = PipelineModel.load(model_path)
     pred = model.transform(test)
     if scores_path:
@@ -391,7 +391,7 @@ def text_classifier(docs: DataFrame, labels: DataFrame, model_path: str) -> Data
     toks = token_column(docs).select("doc_id", "tokens")
     lab = labels.select("doc_id", F.col("quality").cast("double").alias("label"))
     train = toks.join(lab.filter(F.col("label").isNotNull()), "doc_id")
-    text_pipeline().fit(train).write().overwrite().save(model_path)
+    text_pipeline().fit(train).write().save(model_path)
     model = PipelineModel.load(model_path)
     unlabelled = toks.join(lab.select("doc_id"), "doc_id", "left_anti")
     p = F.get(vector_to_array("probability"), 1)
@@ -416,7 +416,7 @@ def tune_text_classifier(docs: DataFrame, labels: DataFrame, model_path: str | N
             for pm, m in zip(grid, model.avgMetrics)]
     best = sorted(rows, key=lambda r: (-r[2], r[0], -r[1]))[0]
     if model_path:
-        model.bestModel.write().overwrite().save(model_path)
+        model.bestModel.write().save(model_path)
     return docs.sparkSession.createDataFrame(
         [(f, r, m, (f, r) == best[:2]) for f, r, m in rows],
         "features int, reg double, mean_auc double, chosen boolean")

@@ -29,7 +29,7 @@ def read_stream_table(spark: SparkSession, base_dir: str, name: str,
 
 
 def publish_table(df: DataFrame, path: str, keys: Sequence[str],
-                  partition_by: Sequence[str] = (), mode: str = "overwrite",
+                  partition_by: Sequence[str] = (), mode: str = "errorifexists",
                   buckets: int | None = None) -> None:
     """Write a result table laid out for lookups by ``keys``.
 
