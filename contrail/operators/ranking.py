@@ -35,31 +35,35 @@ def top_k_per_group(df: DataFrame, group: Sequence[str], order: Order, k: int,
 
 
 def global_rank(df: DataFrame, order: Order, rank_col: str = "rank",
-                dense: bool = False) -> DataFrame:
-    """Rank every row of ``df`` by ``order`` (1-based), without one big task.
+                dense: bool = False, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Rank rows by ``order`` (1-based), over the whole table or within ``partition_by`` groups.
 
-    The table is range-partitioned by ``order`` (bounds come from a sample),
-    each partition is numbered on its own, and the per-partition row counts
-    (one small row per partition) give each partition its offset. The
-    numbered table is checkpointed first so the counts and the rows come from
-    one and the same partitioning.
+    The table is range-partitioned by (groups, order) -- bounds come from a
+    sample -- so even one group holding a third of all rows is spread over
+    many tasks. Each range partition numbers its rows per group on its own;
+    the per-(partition, group) counts (one small row each) give every piece
+    its offset within the group. The numbered table is checkpointed first so
+    counts and rows come from one and the same partitioning.
 
     ``dense=True`` gives a dense rank over exactly the ``order`` columns:
     range partitioning keeps equal keys in one partition, so per-partition
-    distinct counts add up to the global dense rank.
+    distinct counts add up to the dense rank.
     """
     from contrail.session import checkpoint_root
 
     checkpoint_root(df.sparkSession)
+    groups = list(partition_by)
     local = F.dense_rank() if dense else F.row_number()
-    tagged = (df.orderBy(*order)
+    tagged = (df.orderBy(*groups, *order)
                 .withColumn("_pid", F.spark_partition_id())
-                .withColumn("_local", local.over(Window.partitionBy("_pid").orderBy(*order)))
+                .withColumn("_local", local.over(
+                    Window.partitionBy("_pid", *groups).orderBy(*order)))
                 .checkpoint())
-    sizes = tagged.groupBy("_pid").agg(F.max("_local").alias("_n"))
+    sizes = tagged.groupBy("_pid", *groups).agg(F.max("_local").alias("_n"))
     offsets = sizes.withColumn(
-        "_off", F.coalesce(F.sum("_n").over(Window.orderBy("_pid").rowsBetween(
-            Window.unboundedPreceding, -1)), F.lit(0)))
-    return (tagged.join(F.broadcast(offsets.select("_pid", "_off")), "_pid")
+        "_off", F.coalesce(F.sum("_n").over(
+            Window.partitionBy(*groups).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)),
+            F.lit(0)))
+    return (tagged.join(offsets.select("_pid", *groups, "_off"), ["_pid", *groups])
                   .withColumn(rank_col, (F.col("_off") + F.col("_local")).cast("int"))
                   .drop("_pid", "_local", "_off"))

@@ -105,10 +105,14 @@ def block_percentiles(lat: DataFrame, block: int = 20) -> DataFrame:
     """Per host and full block of ``block`` samples, the 10th and 19th smallest values.
 
     Samples are ordered by (seq, replica); a trailing partial block gives no row.
+    Sample numbers come from a range-partitioned rank within each host, so a
+    host with a very large share of all samples is numbered by many tasks.
     """
-    w = Window.partitionBy("host").orderBy("seq", "replica")
-    numbered = (lat.filter(F.col("seconds").isNotNull())
-                .withColumn("block", F.floor((F.row_number().over(w) - 1) / block).cast("int")))
+    from contrail.operators.ranking import global_rank
+
+    numbered = (global_rank(lat.filter(F.col("seconds").isNotNull()), ["seq", "replica"],
+                            rank_col="_n_in_host", partition_by=["host"])
+                .withColumn("block", F.floor((F.col("_n_in_host") - 1) / block).cast("int")))
     blocks = (numbered.groupBy("host", "block")
               .agg(F.count(F.lit(1)).alias("_n"), F.sort_array(F.collect_list("seconds")).alias("_v"))
               .filter(F.col("_n") == block))
