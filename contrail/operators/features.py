@@ -174,3 +174,17 @@ def formula_features(fl: DataFrame) -> DataFrame:
               SQLTransformer(statement="SELECT *, dep_delay + arr_delay AS total_delay FROM __THIS__")]
     out = Pipeline(stages=stages).fit(done).transform(done)
     return out.select("label", vector_to_array("f").alias("features"), "total_delay")
+
+
+def hashed_tf_idf(docs: DataFrame, tokens: str = "tokens", features: int = 1 << 18,
+                  min_doc_freq: int = 0) -> DataFrame:
+    """Hashed term frequencies weighted by inverse document frequency (``HashingTF`` + ``IDF``)."""
+    from pyspark.ml.feature import IDF, HashingTF
+    tf = HashingTF(inputCol=tokens, outputCol="_tf", numFeatures=features).transform(docs)
+    return IDF(inputCol="_tf", outputCol="tfidf", minDocFreq=min_doc_freq).fit(tf).transform(tf).drop("_tf")
+
+
+def slice_features(df: DataFrame, col: str, indices: Sequence[int], out: str = "sliced") -> DataFrame:
+    """Keep the given slots of a vector column (``VectorSlicer``)."""
+    from pyspark.ml.feature import VectorSlicer
+    return VectorSlicer(inputCol=col, outputCol=out, indices=list(indices)).transform(df)

@@ -629,3 +629,59 @@ def multilabel_metrics(df: DataFrame, prediction: str = "prediction", label: str
                  ratio(2 * F.col("tp"), 2 * F.col("tp") + F.col("fp") + F.col("fn")).alias("value")),
     )).alias("r"))
     return overall.select("r.*").unionByName(per_rows.select("r.*"))
+
+
+# ------------------------------------------------- generic model helpers ---
+
+def logistic_regression(df: DataFrame, reg: float = 0.0, elastic_net: float = 0.0,
+                        family: str = "auto", label: str = "label",
+                        features: str = "features") -> tuple[object, DataFrame]:
+    """Binary or multinomial logistic regression: (fitted model, scored rows)."""
+    model = LogisticRegression(regParam=reg, elasticNetParam=elastic_net, family=family,
+                               labelCol=label, featuresCol=features).fit(df)
+    return model, model.transform(df)
+
+
+def tree_model(df: DataFrame, kind: str = "tree", task: str = "classification",
+               depth: int = 5, trees: int = 20, iterations: int = 10, seed: int = 1,
+               label: str = "label", features: str = "features"):
+    """Decision tree, random forest or gradient-boosted trees for either task; the fitted model."""
+    from pyspark.ml.classification import GBTClassifier
+    from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
+    common = dict(labelCol=label, featuresCol=features, maxDepth=depth, seed=seed)
+    estimators = {
+        ("tree", "classification"): lambda: DecisionTreeClassifier(impurity="gini", **common),
+        ("tree", "regression"): lambda: DecisionTreeRegressor(impurity="variance", **common),
+        ("forest", "classification"): lambda: RandomForestClassifier(numTrees=trees, **common),
+        ("forest", "regression"): lambda: RandomForestRegressor(numTrees=trees, **common),
+        ("boosted", "classification"): lambda: GBTClassifier(maxIter=iterations, **common),
+        ("boosted", "regression"): lambda: GBTRegressor(maxIter=iterations, **common),
+    }
+    return estimators[(kind, task)]().fit(df)
+
+
+def binary_metrics(scored: DataFrame, score: str = "score", label: str = "label",
+                   bins: int = 1000) -> DataFrame:
+    """ROC and PR areas, and the threshold with the best F1 from running sums over score bins.
+
+    Scores are cut into ``bins`` equal-width bins per aggregate; cumulative
+    true and false positives per bin threshold come from a window over the
+    (at most ``bins``) bin rows.
+    """
+    from pyspark.sql import Window
+    roc = BinaryClassificationEvaluator(rawPredictionCol=score, labelCol=label,
+                                        metricName="areaUnderROC").evaluate(scored)
+    pr = BinaryClassificationEvaluator(rawPredictionCol=score, labelCol=label,
+                                       metricName="areaUnderPR").evaluate(scored)
+    lo_hi = scored.agg(F.min(score).alias("lo"), F.max(score).alias("hi"), F.sum(label).alias("pos"))
+    b = scored.withColumn("_k", F.lit(1)).join(lo_hi.withColumn("_k", F.lit(1)), "_k")
+    width = F.greatest(F.col("hi") - F.col("lo"), F.lit(1e-12)) / bins
+    binned = (b.withColumn("bin", F.least(F.floor((F.col(score) - F.col("lo")) / width), F.lit(bins - 1)))
+               .groupBy("bin").agg(F.sum(label).alias("tp_bin"), F.count(F.lit(1)).alias("n_bin"),
+                                   F.min(score).alias("threshold"), F.first("pos").alias("pos")))
+    w = Window.orderBy(F.desc("bin")).rowsBetween(Window.unboundedPreceding, 0)
+    cum = (binned.withColumn("tp", F.sum("tp_bin").over(w)).withColumn("n", F.sum("n_bin").over(w))
+                 .withColumn("f1", 2 * F.col("tp") / (F.col("n") + F.col("pos"))))
+    best = cum.orderBy(F.desc("f1"), F.desc("threshold")).limit(1)
+    return best.select(F.lit(roc).alias("auc_roc"), F.lit(pr).alias("auc_pr"),
+                       F.col("threshold").alias("best_f1_threshold"), F.col("f1").alias("best_f1"))
