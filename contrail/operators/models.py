@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (
     DecisionTreeClassifier, LinearSVC, LogisticRegression, MultilayerPerceptronClassifier,
-    NaiveBayes, OneVsRest, RandomForestClassifier)
+    NaiveBayes, RandomForestClassifier)
 from pyspark.ml.clustering import LDA, BisectingKMeans, GaussianMixture, KMeans, PowerIterationClustering
 from pyspark.ml.evaluation import (
     BinaryClassificationEvaluator, MulticlassClassificationEvaluator, RegressionEvaluator)
@@ -239,15 +239,17 @@ def cancellation_reason_models(fl: DataFrame) -> DataFrame:
     data = prep.transform(rows)
     train = data.filter(F.col("flight_date") < F.lit("2008-01-01").cast("date"))
     test = data.filter(F.col("flight_date") >= F.lit("2008-01-01").cast("date"))
-    models = {"one_vs_rest": OneVsRest(classifier=LogisticRegression(maxIter=50)),
-              "naive_bayes": NaiveBayes(smoothing=1.0, modelType="multinomial")}
+    classes = len(prep.stages[0].labels)
     spark = fl.sparkSession
+    predictions = {"one_vs_rest": one_vs_rest(train, test, classes),
+                   "naive_bayes": NaiveBayes(smoothing=1.0, modelType="multinomial").fit(train)
+                   .transform(test)}
     out = []
     metric_names = {"accuracy": "accuracy", "weighted_precision": "weightedPrecision",
                     "weighted_recall": "weightedRecall", "weighted_f1": "weightedFMeasure",
                     "weighted_false_positive_rate": "weightedFalsePositiveRate"}
-    for name, est in models.items():
-        pred = est.fit(train).transform(test).persist()
+    for name, pred in predictions.items():
+        pred = pred.select("label", "prediction").persist()
         n = pred.count()
         vals = [MulticlassClassificationEvaluator(metricName=m, beta=1.0).evaluate(pred) if n else None
                 for m in metric_names.values()]
@@ -258,6 +260,28 @@ def cancellation_reason_models(fl: DataFrame) -> DataFrame:
                                       "weighted_f1 double, weighted_false_positive_rate double")
 
 
+def one_vs_rest(train: DataFrame, test: DataFrame, classes: int, max_iter: int = 50) -> DataFrame:
+    """One binary logistic model per class (that class against the rest); predict the most probable.
+
+    Each class's model is fitted on the whole training table with a 0/1
+    label. Test rows are scored from the fitted coefficients with column
+    expressions (sigmoid of the margin), and the class with the highest
+    probability is the ``prediction``. Classes are label indices 0..classes-1.
+    """
+    x = vector_to_array("features")
+    probs = []
+    for c in range(classes):
+        binary = train.withColumn("_y", (F.col("label") == c).cast("double"))
+        model = LogisticRegression(maxIter=max_iter, labelCol="_y", featuresCol="features").fit(binary)
+        w = F.array(*[F.lit(float(v)) for v in model.coefficients.toArray()])
+        margin = F.aggregate(F.zip_with(x, w, lambda a, b: a * b), F.lit(float(model.intercept)),
+                             lambda acc, v: acc + v)
+        probs.append(1 / (1 + F.exp(-margin)))
+    best = F.greatest(*probs) if len(probs) > 1 else probs[0]
+    pred = F.array_position(F.array(*probs), best) - 1
+    return test.withColumn("prediction", pred.cast("double"))
+
+
 def survival_fit(fl: DataFrame, quantiles: Sequence[float] = (0.3, 0.6),
                  predictions_path: str | None = None) -> DataFrame:
     """Accelerated failure time model of flight duration, diverted flights censored.

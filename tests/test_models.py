@@ -143,3 +143,13 @@ def test_text_and_basket_models_run(spark, job):
         assert (out.word != out.synonym).all() and out.similarity.between(-1, 1).all()
     if job == "part_recommendations":
         assert not out.duplicated(["c_custkey", "l_partkey"]).any()
+
+
+def test_cancellation_reason_metrics(spark):
+    rows = ml.cancellation_reason_classifier(spark, data_dir(SF)).collect()
+    assert {r.model for r in rows} == {"one_vs_rest", "naive_bayes"}
+    for r in rows:
+        assert math.isclose(r.weighted_recall, r.accuracy, rel_tol=1e-9)
+        for v in (r.accuracy, r.weighted_precision, r.weighted_recall, r.weighted_f1,
+                  r.weighted_false_positive_rate):
+            assert 0.0 <= v <= 1.0
