@@ -2,10 +2,12 @@
 
 Requests are applied per key in a stated order. Where the outcome of a
 request has a closed form over the earlier requests of its key (latest put,
-sum of increments, first qualifying delete, create/delete epochs of a
-key-value log) it is computed with aggregates and windows. Only the full
-replay of mixed operations, whose every step depends on the previous state,
-folds the ordered requests of one key in a pandas function.
+sum of increments, first qualifying delete, last requested field value,
+create/delete epochs of a key-value log) it is computed with aggregates and
+running aggregates over range partitions, so a hot key is spread over many
+tasks. Only the actor trim and the full replay of mixed operations, whose
+every step depends on the previous state, fold each key's ordered requests
+in one pass over sorted partitions.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ from collections.abc import Sequence
 from decimal import Decimal
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -88,33 +90,33 @@ def range_query(movies: DataFrame, year: int, title_from: str, title_to: str) ->
                                                         "first_actor")
 
 
-def _ordered(key: Sequence[str] = MOVIE_KEY):
-    return Window.partitionBy(*key).orderBy("ts", "change_id")
-
-
 def set_fields(movies: DataFrame, changes: DataFrame) -> DataFrame:
     """Apply updates in (ts, change_id) order; non-null request fields replace the stored ones.
 
     The value of a field after a request is the last non-null value requested
-    so far for that key, else the stored value -- a running ``last`` over the
-    key's ordered requests.
+    so far for that key, else the stored value: a running 'last non-null'
+    over the key's ordered requests, computed over range partitions so a key
+    with very many requests is spread over many tasks.
     """
+    from contrail.operators.ranking import running_aggregates
+
     ups = _requests(changes, "update").select("change_id", "ts", "year", "title",
                                               F.col("plot").alias("_p"), F.col("rating").alias("_r"),
                                               F.col("actors").alias("_a"))
-    w = _ordered().rowsBetween(Window.unboundedPreceding, Window.currentRow)
     cat = catalogue(movies).withColumn("_present", F.lit(True))
     joined = ups.join(cat, MOVIE_KEY, "left")
+    run = running_aggregates(joined, MOVIE_KEY, ["ts", "change_id"], {
+        "_lp": ("last", F.col("_p")), "_lr": ("last", F.col("_r")), "_la": ("last", F.col("_a"))})
     present = F.col("_present").isNotNull()
 
-    def after(req: str, stored: str) -> Column:
-        return F.when(present, F.coalesce(F.last(req, ignorenulls=True).over(w), F.col(stored)))
+    def after(last: str, stored: str) -> Column:
+        return F.when(present, F.coalesce(F.col(last), F.col(stored)))
 
-    return joined.select(
+    return run.select(
         "change_id", "year", "title",
         F.when(present, F.lit("updated")).otherwise(F.lit("absent")).alias("status"),
-        after("_p", "plot").alias("plot"), after("_r", "rating").alias("rating"),
-        after("_a", "actors").alias("actors"))
+        after("_lp", "plot").alias("plot"), after("_lr", "rating").alias("rating"),
+        after("_la", "actors").alias("actors"))
 
 
 def add_rating(movies: DataFrame, changes: DataFrame) -> DataFrame:
@@ -311,33 +313,39 @@ def kv_replay(ops: DataFrame, group: Sequence[str] = ("run",), key: str = "key",
     """Outcome and resulting value of each operation of an ordered CRUD log.
 
     create always succeeds and never overwrites; read, update and delete fail
-    on an absent key. A key is present after an operation exactly when its
-    last create so far comes after its last delete so far. Deletes cut the
-    log of a key into epochs; within an epoch the value comes from the
-    epoch's first create and any later update. All of this is running
-    aggregates over the key's ordered operations.
+    on an absent key. Deletes cut a key's log into epochs (the running count
+    of deletes); the key is absent when an epoch starts and becomes present
+    at the epoch's first create. So an operation finds the key present when
+    its epoch's first create precedes it -- for a delete, the previous
+    epoch's, since the delete opens a new one. Within an epoch the value is
+    set by the first create and any later update; the value after an
+    operation is the last such setter so far.
+
+    Both running quantities are computed by ``running_aggregates`` over range
+    partitions, so a key holding a large share of the log is spread over
+    many tasks; the per-epoch first create is a partial aggregate.
     """
+    from contrail.operators.ranking import running_aggregates
+
     part = [*group, key]
-    w_before = Window.partitionBy(*part).orderBy(seq).rowsBetween(Window.unboundedPreceding, -1)
-    w_upto = Window.partitionBy(*part).orderBy(seq).rowsBetween(Window.unboundedPreceding, 0)
     op = F.col("op")
-    df = (ops.withColumn("_lc", F.max(F.when(op == "create", F.col(seq))).over(w_before))
-             .withColumn("_ld", F.max(F.when(op == "delete", F.col(seq))).over(w_before))
-             .withColumn("_epoch", F.count(F.when(op == "delete", 1)).over(w_upto)))
-    present_before = F.col("_lc").isNotNull() & (F.col("_ld").isNull() | (F.col("_lc") > F.col("_ld")))
-    df = df.withColumn("outcome", F.when((op == "create") | present_before, "success")
-                                   .otherwise("fail"))
-    w_epoch = (Window.partitionBy(*part, "_epoch").orderBy(seq)
-               .rowsBetween(Window.unboundedPreceding, 0))
-    df = df.withColumn("_fc", F.min(F.when(op == "create", F.col(seq))).over(w_epoch))
+    with_epoch = running_aggregates(ops, part, [seq],
+                                    {"_epoch": ("sum", (op == "delete").cast("long"))})
+    firsts = (with_epoch.groupBy(*part, F.col("_epoch").alias("_ref"))
+              .agg(F.min(F.when(op == "create", F.col(seq))).alias("_fc")))
+    ref = F.when(op == "delete", F.col("_epoch") - 1).otherwise(F.col("_epoch"))
+    j = with_epoch.withColumn("_ref", ref).join(firsts, [*part, "_ref"], "left")
+    present_before = F.col("_fc").isNotNull() & (F.col("_fc") < F.col(seq))
     setter = (((op == "create") & (F.col(seq) == F.col("_fc")))
               | ((op == "update") & F.col("_fc").isNotNull() & (F.col(seq) > F.col("_fc"))))
-    df = df.withColumn("_set", F.last(F.when(setter, F.struct(F.col(seq).alias("t"), "value")),
-                                      ignorenulls=True).over(w_epoch))
-    live = (op != "delete") & F.col("_fc").isNotNull()
-    return df.select(*group, seq, "op", key, "outcome",
-                     F.when(live, F.col("_set.value")).alias("value"),
-                     F.when(live, F.col("_set.t")).alias("set_by"))
+    j = j.withColumn("outcome", F.when((op == "create") | present_before, "success")
+                                 .otherwise("fail"))
+    valued = running_aggregates(j, part, [seq], {"_set": ("last", F.when(
+        setter, F.struct(F.col(seq).alias("t"), F.col("value").alias("v"))))})
+    live = (op != "delete") & F.col("_fc").isNotNull() & (F.col("_fc") <= F.col(seq))
+    return valued.select(*group, seq, "op", key, "outcome",
+                         F.when(live, F.col("_set.v")).alias("value"),
+                         F.when(live, F.col("_set.t")).alias("set_by"))
 
 
 def kv_final_state(replayed: DataFrame, group: Sequence[str] = ("run",), key: str = "key",

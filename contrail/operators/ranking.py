@@ -42,8 +42,10 @@ def global_rank(df: DataFrame, order: Order, rank_col: str = "rank",
     sample -- so even one group holding a third of all rows is spread over
     many tasks. Each range partition numbers its rows per group on its own;
     the per-(partition, group) counts (one small row each) give every piece
-    its offset within the group. The numbered table is checkpointed first so
-    counts and rows come from one and the same partitioning.
+    its offset within the group; only groups crossing a partition boundary
+    need one, so the offset table is bounded by the partition count and is
+    broadcast. The numbered table is checkpointed first so counts and rows
+    come from one and the same partitioning.
 
     ``dense=True`` gives a dense rank over exactly the ``order`` columns:
     range partitioning keeps equal keys in one partition, so per-partition
@@ -60,10 +62,72 @@ def global_rank(df: DataFrame, order: Order, rank_col: str = "rank",
                     Window.partitionBy("_pid", *groups).orderBy(*order)))
                 .checkpoint())
     sizes = tagged.groupBy("_pid", *groups).agg(F.max("_local").alias("_n"))
-    offsets = sizes.withColumn(
-        "_off", F.coalesce(F.sum("_n").over(
-            Window.partitionBy(*groups).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0)))
-    return (tagged.join(offsets.select("_pid", *groups, "_off"), ["_pid", *groups])
-                  .withColumn(rank_col, (F.col("_off") + F.col("_local")).cast("int"))
+    w_group = Window.partitionBy(*groups)
+    offsets = (sizes.withColumn("_off", F.sum("_n").over(
+                        w_group.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)))
+                    .withColumn("_first", F.min("_pid").over(w_group))
+                    .filter(F.col("_pid") > F.col("_first"))
+                    .select("_pid", *groups, "_off"))
+    # Only groups crossing a partition boundary have an offset: a few rows per partition.
+    return (tagged.join(F.broadcast(offsets), ["_pid", *groups], "left")
+                  .withColumn(rank_col, (F.coalesce(F.col("_off"), F.lit(0)) + F.col("_local"))
+                              .cast("int"))
                   .drop("_pid", "_local", "_off"))
+
+
+def running_aggregates(df: DataFrame, group: Sequence[str], order: Order,
+                       specs: dict[str, tuple[str, Column]]) -> DataFrame:
+    """Inclusive running aggregates per group in ``order``, spread over range partitions.
+
+    ``specs`` maps an output column to (kind, input expression); kind 'sum'
+    gives the running sum, kind 'last' the last non-null value so far. The
+    table is range-partitioned by (group, order), so a group holding a large
+    share of all rows is split into pieces over many tasks. Each piece
+    computes its own running values; a piece that does not start its group
+    adds the carry of the earlier pieces (sum of their sums, or their last
+    non-null value). Only groups that cross a partition boundary need a
+    carry, so the carry table has at most a few rows per partition and is
+    broadcast.
+    """
+    from contrail.session import checkpoint_root
+
+    checkpoint_root(df.sparkSession)
+    groups = list(group)
+    base = df.select("*", *[expr.alias(f"_in_{n}") for n, (_, expr) in specs.items()])
+    tagged = (base.orderBy(*groups, *order)
+                  .withColumn("_pid", F.spark_partition_id())
+                  .withColumn("_seq", F.monotonically_increasing_id()))
+    w_local = (Window.partitionBy("_pid", *groups).orderBy("_seq")
+               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    for n, (kind, _) in specs.items():
+        col = F.col(f"_in_{n}")
+        local = F.sum(col) if kind == "sum" else F.last(col, ignorenulls=True)
+        tagged = tagged.withColumn(f"_loc_{n}", local.over(w_local))
+    tagged = tagged.checkpoint()
+
+    summaries = []
+    for n, (kind, _) in specs.items():
+        col = F.col(f"_in_{n}")
+        if kind == "sum":
+            summaries.append(F.sum(col).alias(f"_p_{n}"))
+        else:
+            summaries.append(F.max(F.when(col.isNotNull(), F.struct("_seq", col.alias("v"))))
+                             .getField("v").alias(f"_p_{n}"))
+    pieces = tagged.groupBy("_pid", *groups).agg(*summaries)
+    w_before = (Window.partitionBy(*groups).orderBy("_pid")
+                .rowsBetween(Window.unboundedPreceding, -1))
+    carried = pieces
+    for n, (kind, _) in specs.items():
+        prev = F.sum(f"_p_{n}") if kind == "sum" else F.last(f"_p_{n}", ignorenulls=True)
+        carried = carried.withColumn(f"_c_{n}", prev.over(w_before))
+    carry = (carried.withColumn("_first", F.min("_pid").over(Window.partitionBy(*groups)))
+                    .filter(F.col("_pid") > F.col("_first"))
+                    .select("_pid", *groups, *[f"_c_{n}" for n in specs]))
+    joined = tagged.join(F.broadcast(carry), ["_pid", *groups], "left")
+    out = joined
+    for n, (kind, _) in specs.items():
+        loc, car = F.col(f"_loc_{n}"), F.col(f"_c_{n}")
+        value = (F.coalesce(car, F.lit(0)) + loc) if kind == "sum" else F.coalesce(loc, car)
+        out = out.withColumn(n, value)
+    drop = ["_pid", "_seq", *[f"_{p}_{n}" for n in specs for p in ("in", "loc", "c")]]
+    return out.drop(*drop)

@@ -57,3 +57,26 @@ def test_rank_within_groups_spreads_a_hot_group(spark):
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert all(got[("hot", i)] == i + 1 for i in range(500))
     assert all(got[("cold", i)] == i + 1 for i in range(7))
+
+
+def test_running_aggregates_across_pieces(spark):
+    import random
+    rnd = random.Random(7)
+    rows = [("hot", i, rnd.choice([None, 1, 2, 3])) for i in range(600)] + \
+           [(f"k{j}", i, rnd.choice([None, 5])) for j in range(20) for i in range(5)]
+    df = spark.createDataFrame(rows, "g string, t int, v int").repartition(6)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        out = ranking.running_aggregates(df, ["g"], ["t"], {
+            "s": ("sum", F.coalesce(F.col("v"), F.lit(0))), "l": ("last", F.col("v"))}).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    got = {(r.g, r.t): (r.s, r.l) for r in out}
+    want = {}
+    for g in {r[0] for r in rows}:
+        s, last = 0, None
+        for _, t, v in sorted((r for r in rows if r[0] == g), key=lambda r: r[1]):
+            s += v or 0
+            last = v if v is not None else last
+            want[(g, t)] = (s, last)
+    assert got == want
