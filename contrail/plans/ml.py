@@ -456,7 +456,10 @@ def part_recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
     orders = read_table(spark, base_dir, "orders")
     ratings = (li.join(orders, li["l_orderkey"] == orders["o_orderkey"])
                  .groupBy(F.col("o_custkey").alias("c_custkey"), "l_partkey")
-                 .agg(F.sum("l_quantity").alias("rating")))
+                 .agg(F.sum("l_quantity").alias("rating"))
+                 # A pair without a customer, a part or any quantity carries no rating.
+                 .filter(F.col("c_custkey").isNotNull() & F.col("l_partkey").isNotNull()
+                         & F.col("rating").isNotNull()))
     recs, rmse = mdl.recommend(ratings, "c_custkey", "l_partkey", "rating", k=10)
     spark.createDataFrame([(float(rmse),)], "rmse double").write.parquet(job_dir(spark, "als_rmse"))
     return recs
