@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 
 from contrail.functions.text import whitespace_tokens
 from contrail.operators.flights import completed_flights
-from contrail.operators.ranking import global_rank, top_k, top_k_per_group
+from contrail.operators.ranking import global_rank, top_k_per_group
 
 NUMERIC = ["dep_delay", "distance", "hour", "month", "day_of_week"]
 CATEGORICAL = ["carrier", "origin"]

@@ -129,7 +129,7 @@ def test_stratified_sample_bounds(spark):
         assert abs(got.get(c, 0) - f * nc) <= 4 * math.sqrt(nc * f * (1 - f)) + 1
 
 
-def test_streaming_kmeans_labels_nearest_centre(spark):
+def test_streaming_kmeans_labels_every_vector(spark):
     base = data_dir(SMALL)
     out = streams.streaming_kmeans(spark, base, k=4)
     assert out.count() == read_table(spark, base, "embeddings").filter("embedding IS NOT NULL").count()
