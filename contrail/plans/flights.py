@@ -125,9 +125,11 @@ FROM ontime WHERE {_COMPLETED} AND flight_date BETWEEN DATE '2008-01-01' AND DAT
 
 def route_extract_2008(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the 2008 route extract partitioned by flight date; return it read back."""
+    from contrail.sources.files import write_partitioned
+
     extract = ops.route_extract(read_table(spark, base_dir, "ontime"), year=2008)
     path = job_dir(spark, "route_extract_2008")
-    extract.repartition("flight_date").write.partitionBy("flight_date").parquet(path)
+    write_partitioned(extract, path, ["flight_date"], ["origin", "carrier", "flight_num"])
     back = spark.read.parquet(path)
     return back.select(*extract.columns)
 
@@ -145,9 +147,11 @@ DATE_RANGE_COLUMNS = ["flight_date", "carrier", "flight_num", "origin", "dest",
 def flights_in_date_range(spark: SparkSession, base_dir: str, start: str = "2008-01-01",
                           end: str = "2008-01-31") -> DataFrame:
     """Store flights partitioned by date, then read only the folders of [start, end]."""
+    from contrail.sources.files import write_partitioned
+
     fl = read_table(spark, base_dir, "ontime").select(*DATE_RANGE_COLUMNS)
     path = job_dir(spark, "flights_by_date")
-    fl.repartition("flight_date").write.partitionBy("flight_date").parquet(path)
+    write_partitioned(fl, path, ["flight_date"], ["origin", "carrier", "flight_num"])
     stored = spark.read.parquet(path)
     return ops.date_range(stored, start, end).select(*DATE_RANGE_COLUMNS)
 

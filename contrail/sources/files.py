@@ -26,3 +26,17 @@ def read_evolving(spark: SparkSession, path: str) -> DataFrame:
     from some files read as null there.
     """
     return spark.read.option("mergeSchema", "true").parquet(path)
+
+
+def write_partitioned(df: DataFrame, path: str, partition_by: list[str], spread_by: list[str],
+                      partitions: int | None = None) -> None:
+    """Write Parquet partitioned into ``key=value`` folders, one contiguous key range per task.
+
+    Range partitioning by (partition columns, spread columns) gives each task
+    a contiguous run of folder values, so it writes few files, while the
+    spread columns let one very large folder value be split over several
+    tasks instead of landing in one.
+    """
+    n = int(partitions or df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    (df.repartitionByRange(n, *partition_by, *spread_by)
+       .write.mode("errorifexists").partitionBy(*partition_by).parquet(path))

@@ -94,10 +94,12 @@ def ingest(lines: DataFrame, out_dir: str) -> DataFrame:
     """
     spark = lines.sparkSession
     classified = classify_lines(lines.select("archive", "line_no", "line")).checkpoint()
+    from contrail.sources.files import write_partitioned
+
     flights = typed_flights(classified)
-    (flights.withColumn("year", F.year("flight_date")).withColumn("month", F.month("flight_date"))
-            .repartition("year", "month")
-            .write.partitionBy("year", "month").parquet(f"{out_dir}/flights"))
+    write_partitioned(flights.withColumn("year", F.year("flight_date"))
+                             .withColumn("month", F.month("flight_date")),
+                      f"{out_dir}/flights", ["year", "month"], ["archive", "line_no"])
     rejected_lines(classified).write.parquet(f"{out_dir}/quarantine")
     archive_report(classified).write.parquet(f"{out_dir}/report")
     return spark.read.parquet(f"{out_dir}/flights").select(*FLIGHT_COLUMNS)

@@ -33,14 +33,15 @@ def publish_table(df: DataFrame, path: str, keys: Sequence[str],
                   buckets: int | None = None) -> None:
     """Write a result table laid out for lookups by ``keys``.
 
-    Rows are clustered by the leading key (hash-partitioned) and sorted by all
-    keys inside each file, so Parquet row-group statistics let a lookup by key
-    skip most of the data. ``partition_by`` adds folder partitioning for
-    partition pruning.
+    Rows are range-partitioned by the full key (bounds from a sample) and
+    sorted inside each file, so every file covers one key range: a lookup
+    reads the few files and row groups whose min/max statistics contain the
+    key, and a key prefix holding many rows (a hub airport) is split over
+    several files instead of one. ``partition_by`` adds folder partitioning
+    for partition pruning.
     """
-    lead = list(partition_by) or [keys[0]]
-    n = buckets or df.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    out = df.repartition(int(n), *lead).sortWithinPartitions(*keys)
+    n = int(buckets or df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    out = df.repartitionByRange(n, *partition_by, *keys).sortWithinPartitions(*partition_by, *keys)
     writer = out.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
