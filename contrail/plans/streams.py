@@ -277,7 +277,8 @@ def windowed_origin_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Messages per origin in ten-minute windows sliding by five minutes of arrival time."""
     out = job_dir(spark, "windowed_origin_counts")
     sf.windowed_origin_counts(_flights(spark, base_dir), f"{out}/windows", f"{out}/_checkpoint")
-    return latest_snapshot(spark, f"{out}/windows")
+    return serving_view(spark, f"{out}/windows", ["window_start", "origin"]).select(
+        "window_start", "window_end", "origin", "messages")
 
 
 def _texts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -290,7 +291,7 @@ def stream_word_count(spark: SparkSession, base_dir: str,
     out = job_dir(spark, "stream_word_count")
     st.running_word_count(_texts(spark, base_dir), f"{out}/counts", f"{out}/_checkpoint")
     seed = initial if initial is not None else {"hello": 1, "world": 1}
-    return st.add_seed(latest_snapshot(spark, f"{out}/counts"), seed)
+    return st.add_seed(serving_view(spark, f"{out}/counts", ["word"]), seed)
 
 
 def lexicon_scores(spark: SparkSession, base_dir: str,
@@ -308,7 +309,10 @@ def exclude_listed_words(spark: SparkSession, base_dir: str,
     out = job_dir(spark, "exclude_listed_words")
     st.running_counts_excluding(_texts(spark, base_dir), blocklist, f"{out}/counts",
                                 f"{out}/_checkpoint")
-    return latest_snapshot(spark, f"{out}/counts/words")
+    dropped = st.dropped_total(spark, f"{out}/counts")
+    (spark.createDataFrame([("dropped", dropped)], "counter string, value long")
+          .write.parquet(f"{out}/counters"))
+    return serving_view(spark, f"{out}/counts/words", ["word"]).select("word", "count")
 
 
 # ------------------------------------------------------------ learners --
