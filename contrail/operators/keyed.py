@@ -136,14 +136,41 @@ def add_rating(movies: DataFrame, changes: DataFrame) -> DataFrame:
 def trim_actors(movies: DataFrame, changes: DataFrame) -> DataFrame:
     """Drop the first actor while the list is longer than the request's limit.
 
-    Each request sees the list left by the previous one, so the requests of
-    a key are folded in (ts, change_id) order after the key's catalogue row.
+    Each request sees the list left by the previous ones. When all requests
+    of a key carry the same limit m, request number i (in (ts, change_id)
+    order) succeeds exactly when i <= size - m, so the result is a closed
+    form over the request's rank within its key -- ranked over range
+    partitions, so one key with very many requests is spread over many
+    tasks. Keys whose requests mix limits (or lack one) are folded request
+    by request in one pass over sorted partitions.
     """
+    from contrail.operators.ranking import global_rank
+
     reqs = _requests(changes, "trim_actors").select("change_id", "ts", "year", "title",
                                                     "min_actors")
+    limits = reqs.groupBy(*MOVIE_KEY).agg(
+        F.min("min_actors").alias("_lo"), F.max("min_actors").alias("_hi"),
+        F.count("min_actors").alias("_with"), F.count(F.lit(1)).alias("_all"))
+    constant = limits.filter((F.col("_lo") == F.col("_hi")) & (F.col("_with") == F.col("_all")))
     cat = catalogue(movies).select(*MOVIE_KEY, "actors")
-    both = cat.withColumn("row_kind", F.lit(0)).unionByName(
-        reqs.withColumn("row_kind", F.lit(1)), allowMissingColumns=True)
+
+    simple = reqs.join(constant.select(*MOVIE_KEY), MOVIE_KEY, "left_semi")
+    ranked = global_rank(simple, ["ts", "change_id"], rank_col="_i", partition_by=MOVIE_KEY)
+    j = ranked.join(cat.withColumn("_present", F.lit(True)), MOVIE_KEY, "left")
+    size = F.size("actors")
+    allowed = F.greatest(size - F.col("min_actors"), F.lit(0))
+    done = F.least(F.col("_i"), allowed)
+    status = (F.when(F.col("_present").isNull(), "absent")
+               .when(F.col("actors").isNull(), "refused")
+               .when(F.col("_i") <= allowed, "updated").otherwise("refused"))
+    after = F.when(F.col("_present").isNotNull() & F.col("actors").isNotNull(),
+                   F.slice("actors", done + 1, F.greatest(size - done, F.lit(0))))
+    closed = j.select("change_id", "year", "title", status.alias("status"), after.alias("actors"))
+
+    mixed = reqs.join(constant.select(*MOVIE_KEY), MOVIE_KEY, "left_anti")
+    mixed_cat = cat.join(mixed.select(*MOVIE_KEY).distinct(), MOVIE_KEY, "left_semi")
+    both = mixed_cat.withColumn("row_kind", F.lit(0)).unionByName(
+        mixed.withColumn("row_kind", F.lit(1)), allowMissingColumns=True)
     schema = T.StructType([
         T.StructField("change_id", T.LongType()), T.StructField("year", T.IntegerType()),
         T.StructField("title", T.StringType()), T.StructField("status", T.StringType()),
@@ -160,8 +187,9 @@ def trim_actors(movies: DataFrame, changes: DataFrame) -> DataFrame:
             return state, [(q.change_id, q.year, q.title, "updated", list(state["actors"]))]
         return state, [(q.change_id, q.year, q.title, "refused", None if a is None else list(a))]
 
-    return fold_by_key(both, MOVIE_KEY, ["row_kind", "ts", "change_id"], step,
-                       lambda key, state: [], schema)
+    folded = fold_by_key(both, MOVIE_KEY, ["row_kind", "ts", "change_id"], step,
+                         lambda key, state: [], schema)
+    return closed.unionByName(folded)
 
 
 def conditional_delete(movies: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -222,3 +222,51 @@ def test_apply_changes_equals_sequential_model(spark):
     assert got.keys() == want.keys()
     for k in want:
         assert got[k] == want[k], k
+
+
+def trim_model(actors, requests):
+    out, a = {}, None if actors is None else list(actors)
+    for cid, m in requests:
+        if a is not None and m is not None and len(a) > m:
+            a = a[1:]
+            out[cid] = ("updated", list(a))
+        else:
+            out[cid] = ("refused", None if a is None else list(a))
+    return out
+
+
+@pytest.mark.parametrize("limits", [[3, 3, 3, 3, 3], [1, 4, 2, None, 0]])
+def test_trim_actors_constant_and_mixed_limits(spark, limits):
+    t = dt.datetime(2015, 6, 1)
+    # Made-up catalogue and request rows for the test.
+    movies = spark.createDataFrame(
+        [(2000, "A", ("p", Decimal("5.0"), ["g"], ["a1", "a2", "a3", "a4", "a5", "a6"], ["d"])),
+         (2000, "B", ("q", None, ["g"], None, ["d"]))], MOVIE_SCHEMA)
+    reqs = [(i + 1, t + dt.timedelta(minutes=i), "trim_actors", 2000, k, None, None, None, None, m, None)
+            for k in ("A", "B") for i, m in enumerate(limits)]
+    reqs = [(cid + (100 if r[4] == "B" else 0),) + r[1:] for cid, r in zip(range(len(reqs)), reqs)]
+    changes = spark.createDataFrame(reqs, CHANGE_SCHEMA)
+    got = {r.change_id: (r.status, r.actors) for r in keyed.trim_actors(movies, changes).collect()}
+    want = trim_model(["a1", "a2", "a3", "a4", "a5", "a6"],
+                      [(r[0], r[9]) for r in sorted(reqs, key=lambda r: r[1]) if r[4] == "A"])
+    want.update(trim_model(None, [(r[0], r[9]) for r in sorted(reqs, key=lambda r: r[1]) if r[4] == "B"]))
+    assert got == want
+
+
+def test_trim_actors_on_tables_equals_model(spark):
+    base = data_dir("sf0.01")
+    movies = read_table(spark, base, "movies")
+    changes = read_table(spark, base, "movie_changes")
+    cat = {(r.year, r.title): (r.info.actors if r.info is not None else None)
+           for r in movies.dropDuplicates(["year", "title"]).collect()}
+    reqs = sorted((r for r in changes.filter("op = 'trim_actors'").collect()),
+                  key=lambda r: (r.ts, r.change_id))
+    want = {}
+    for key in {(r.year, r.title) for r in reqs}:
+        mine = [(r.change_id, r.min_actors) for r in reqs if (r.year, r.title) == key]
+        if key not in cat:
+            want.update({cid: ("absent", None) for cid, _ in mine})
+        else:
+            want.update(trim_model(cat[key], mine))
+    got = {r.change_id: (r.status, r.actors) for r in keyed.trim_actors(movies, changes).collect()}
+    assert got == want
