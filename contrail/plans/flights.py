@@ -134,28 +134,6 @@ def route_extract_2008(spark: SparkSession, base_dir: str) -> DataFrame:
     return back.select(*extract.columns)
 
 
-FLIGHTS_IN_DATE_RANGE_SQL = """
-SELECT flight_date, carrier, flight_num, origin, dest, crs_dep_time, dep_delay, arr_delay,
-       cancelled, diverted
-FROM ontime WHERE flight_date BETWEEN DATE '2008-01-01' AND DATE '2008-01-31'
-"""
-
-DATE_RANGE_COLUMNS = ["flight_date", "carrier", "flight_num", "origin", "dest", "crs_dep_time",
-                      "dep_delay", "arr_delay", "cancelled", "diverted"]
-
-
-def flights_in_date_range(spark: SparkSession, base_dir: str, start: str = "2008-01-01",
-                          end: str = "2008-01-31") -> DataFrame:
-    """Store flights partitioned by date, then read only the folders of [start, end]."""
-    from contrail.sources.files import write_partitioned
-
-    fl = read_table(spark, base_dir, "ontime").select(*DATE_RANGE_COLUMNS)
-    path = job_dir(spark, "flights_by_date")
-    write_partitioned(fl, path, ["flight_date"], ["origin", "carrier", "flight_num"])
-    stored = spark.read.parquet(path)
-    return ops.date_range(stored, start, end).select(*DATE_RANGE_COLUMNS)
-
-
 # ---------------------------------------------------------- route delays ---
 
 ROUTE_MEAN_ARRIVAL_DELAY_SQL = f"""

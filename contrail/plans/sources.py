@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from contrail.operators.relational import count_by_lookup, parse_json_column
 from contrail.session import job_dir
 from contrail.sources import ontime_lines, weather
-from contrail.sources.files import read_evolving
 from contrail.sources.tables import read_table
 
 
@@ -70,25 +69,6 @@ def weather_max_temperature(spark: SparkSession, base_dir: str) -> DataFrame:
     return weather.max_valid_temperature(read_table(spark, base_dir, "weather_lines"))
 
 
-READ_EVOLVING_PARTITIONS_SQL = """
-SELECT 2007 AS year, flight_date, carrier, flight_num, CAST(NULL AS VARCHAR) AS tail_num, origin, dest
-FROM ontime WHERE year = 2007
-UNION ALL
-SELECT 2008, flight_date, carrier, flight_num, tail_num, origin, dest FROM ontime WHERE year = 2008
-"""
-
-
-def read_evolving_partitions(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Write 2007 flights without tail numbers and 2008 flights with them, then read both merged."""
-    fl = read_table(spark, base_dir, "ontime")
-    path = job_dir(spark, "evolving_flights")
-    fl.filter(F.col("year") == 2007).drop("year", "tail_num").write.parquet(f"{path}/year=2007")
-    fl.filter(F.col("year") == 2008).drop("year").write.parquet(f"{path}/year=2008")
-    merged = read_evolving(spark, path)
-    return merged.select(F.col("year").cast("int").alias("year"), "flight_date", "carrier",
-                         "flight_num", "tail_num", "origin", "dest")
-
-
 EVENTS_PROPS_PARSE_SQL = """
 SELECT event_id, event_type, TRY_CAST(json_extract(props, '$.k') AS BIGINT) AS k FROM events
 """

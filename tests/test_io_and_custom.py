@@ -101,3 +101,41 @@ def test_keyed_state_and_per_batch(spark):
     per_batch(stream2, lambda b: b.groupBy("k").count(), f"{out}/pb", f"{out}/ck2")
     assert spark.read.parquet(f"{out}/pb").select("epoch").distinct().count() == 3
     assert latest_snapshot(spark, f"{out}/pb").count() == 2
+
+
+def test_evolving_folders_and_date_pruning(spark):
+    import datetime as dt
+
+    from contrail.operators.flights import date_range
+    from contrail.sources.files import read_evolving, write_partitioned
+    root = tempfile.mkdtemp(prefix="evolve-")
+    spark.createDataFrame([("AA", 1)], "carrier string, n int").write.parquet(f"{root}/year=2007")
+    spark.createDataFrame([("BB", 2, "N1")], "carrier string, n int, tail string").write.parquet(
+        f"{root}/year=2008")
+    rows = {(r.year, r.carrier, r.tail) for r in read_evolving(spark, root).collect()}
+    assert rows == {(2007, "AA", None), (2008, "BB", "N1")}
+    days = spark.createDataFrame([(dt.date(2008, 1, d), "X", d) for d in range(1, 32)] * 2,
+                                 "flight_date date, origin string, n int")
+    path = f"{tempfile.mkdtemp(prefix='days-')}/t"
+    write_partitioned(days, path, ["flight_date"], ["origin", "n"])
+    span = date_range(spark.read.parquet(path), "2008-01-10", "2008-01-12")
+    assert span.count() == 6
+    assert scan_partitions_read(span) == 3
+
+
+def scan_partitions_read(df) -> int:
+    """Run ``df`` and return how many folder partitions its file scans read."""
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan()
+
+    def walk(p):
+        yield p
+        it = p.children().iterator()
+        while it.hasNext():
+            yield from walk(it.next())
+
+    total = 0
+    for node in walk(plan):
+        if "Scan" in node.nodeName() and node.metrics().contains("numPartitions"):
+            total += node.metrics().apply("numPartitions").value()
+    return total
