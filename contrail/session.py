@@ -22,7 +22,9 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None,
     """A local-mode session configured the way the jobs expect.
 
     UTC session time, adaptive execution with skew-join splitting, Arrow
-    transfer for pandas functions and no web UI.
+    transfer for pandas functions, streaming state kept in RocksDB (off the
+    JVM heap, so large running aggregates and join state spill to disk) and
+    no web UI.
     """
     parts = shuffle_partitions or cores
     return (
@@ -37,7 +39,8 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None,
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.driver.memory", "16g")
-        .config("spark.sql.streaming.forceDeleteTempCheckpointLocation", "true")
+        .config("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
         .getOrCreate()
     )
 
