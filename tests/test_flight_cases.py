@@ -19,6 +19,7 @@ def flights(spark, rows):
     return spark.createDataFrame(rows, SCHEMA)
 
 
+# Flights made up for the test.
 ROWS = [
     # morning legs at 0725, 1159, noon (excluded) and an afternoon leg at 1201
     (D(2008, 2, 27), "AA", 1, 10, "X", "Y", 725, 5.0, 3.0, 0.0, 0.0),

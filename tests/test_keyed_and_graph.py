@@ -39,6 +39,7 @@ def kv_model(ops):
 
 
 def test_kv_replay_equals_sequential_model(spark):
+    # A store log made up for the test.
     ops = [("r1", 1, "update", "k", "x"), ("r1", 2, "create", "k", "a"), ("r1", 3, "create", "k", "b"),
            ("r1", 4, "read", "k", ""), ("r1", 5, "update", "k", ""), ("r1", 6, "delete", "k", ""),
            ("r1", 7, "delete", "k", ""), ("r1", 8, "update", "k", "c"), ("r1", 9, "create", "k", "d"),

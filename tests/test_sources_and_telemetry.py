@@ -10,6 +10,7 @@ from contrail.functions.format import size_label
 from contrail.operators import telemetry
 from contrail.sources import feed, ontime_lines, weather
 
+# Archive lines below are made up for the test, in the on-time CSV layout.
 HEADER = "Year,Quarter,Month,DayofMonth,DayOfWeek,FlightDate," + ",".join(f"F{i}" for i in range(6, 55)) + ","
 
 
@@ -42,6 +43,7 @@ def test_ingest_lines(spark):
 
 def test_feed_layouts(spark):
     t = dt.datetime(2009, 1, 5)
+    # Feed messages made up for the test, including malformed ones.
     msgs = [("ontime14", 0, 0, "2008,1,3,4,2008-01-03,19805,AA,12,JFK,LAX,725,-2.00,1030,5.00", t),
             ("ontime13", 0, 0, "2008,1,3,4,AA,12,JFK,LAX,725,,1030,,1", t),
             ("ontime13", 0, 1, "2008,2,30,4,AA,12,JFK,LAX,725,,1030,,0", t),
@@ -78,6 +80,7 @@ def test_size_labels(spark):
 
 
 def test_heartbeat_events(spark):
+    # Heartbeat observations made up for the test.
     beats = [("o", "m", 0, 1), ("o", "m", 5, 2), ("o", "m", 25, 3), ("o", "m", 46, 4),
              ("o", "m", 50, 3), ("o", "m", 60, 5)]
     df = spark.createDataFrame(beats, "observer string, member string, ts long, heartbeat long")
