@@ -138,7 +138,9 @@ def movies_apply_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Replay all change requests; write the final catalogue and the per-op report."""
     movies, changes = _movies(spark, base_dir)
     out = job_dir(spark, "movies_apply_changes")
-    replay = ops.apply_changes(movies, changes).checkpoint()
+    from pyspark import StorageLevel
+
+    replay = ops.apply_changes(movies, changes).persist(StorageLevel.MEMORY_AND_DISK)
     items = replay.filter(F.col("kind") == "item").select(
         "year", "title", "plot", "rating", "genres", "actors")
     report = (replay.filter(F.col("kind") == "request").groupBy("op")
@@ -146,6 +148,7 @@ def movies_apply_changes(spark: SparkSession, base_dir: str) -> DataFrame:
                    F.count(F.when(~F.col("applied"), 1)).alias("ignored")))
     publish_table(items, f"{out}/catalogue", ["year", "title"])
     report.write.parquet(f"{out}/report")
+    replay.unpersist()
     return spark.read.parquet(f"{out}/catalogue").select(*items.columns)
 
 

@@ -89,11 +89,16 @@ def archive_report(classified: DataFrame) -> DataFrame:
 def ingest(lines: DataFrame, out_dir: str) -> DataFrame:
     """Ingest raw lines: write flights (partitioned by year and month), quarantine and report.
 
-    The classification is checkpointed once so the three outputs are written
-    from one parse of the input. Returns the flights table as read back.
+    The classification is persisted (memory and disk) so the three outputs
+    are written from one parse of the input; its lineage is one scan and one
+    parse, so a lost executor's share is simply parsed again. Returns the
+    flights table as read back.
     """
+    from pyspark import StorageLevel
+
     spark = lines.sparkSession
-    classified = classify_lines(lines.select("archive", "line_no", "line")).checkpoint()
+    classified = classify_lines(lines.select("archive", "line_no", "line")).persist(
+        StorageLevel.MEMORY_AND_DISK)
     from contrail.sources.files import write_partitioned
 
     flights = typed_flights(classified)
@@ -102,4 +107,5 @@ def ingest(lines: DataFrame, out_dir: str) -> DataFrame:
                       f"{out_dir}/flights", ["year", "month"], ["archive", "line_no"])
     rejected_lines(classified).write.parquet(f"{out_dir}/quarantine")
     archive_report(classified).write.parquet(f"{out_dir}/report")
+    classified.unpersist()
     return spark.read.parquet(f"{out_dir}/flights").select(*FLIGHT_COLUMNS)
