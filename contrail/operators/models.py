@@ -483,8 +483,10 @@ def recommend(ratings: DataFrame, user: str, item: str, rating: str, k: int = 10
     """ALS recommendations: per user the k best items not yet rated; and held-out RMSE.
 
     Keys are mapped to dense integer ids first (a distributed rank), so keys
-    of any size work. Spark scores the top (k + most items any user rated)
-    items per user, which is guaranteed to contain the k best unrated ones.
+    of any size work. For a user who rated r items, the best k + r items
+    always contain the k best unrated ones; users are scored in two tiers by
+    r (split at its 99th percentile), each asking for k plus the tier's
+    largest r, so heavy raters do not lengthen everyone's candidate list.
     """
     users = global_rank(ratings.select(user).distinct(), [F.asc(user)], rank_col="_u")
     items = global_rank(ratings.select(item).distinct(), [F.asc(item)], rank_col="_i")
@@ -497,10 +499,22 @@ def recommend(ratings: DataFrame, user: str, item: str, rating: str, k: int = 10
     rmse = RegressionEvaluator(labelCol="_r", metricName="rmse").evaluate(held_pred) \
         if not held_pred.isEmpty() else float("nan")
     model = als.fit(data)
-    most = data.groupBy("_u").count().agg(F.max("count")).first()[0]
-    recs = (model.recommendForAllUsers(k + int(most))
-                 .select("_u", F.explode("recommendations").alias("r"))
-                 .select("_u", F.col("r._i").alias("_i"), F.col("r.rating").cast("double").alias("score")))
+    # Scoring the k + r best items of a user who rated r items always contains the k best
+    # unrated ones. Users are split at the 99th percentile of r so that a few heavy raters do
+    # not lengthen every other user's candidate list; each tier asks for k + its own maximum.
+    rated = data.groupBy("_u").agg(F.count(F.lit(1)).alias("_r")).persist()
+    cut = rated.approxQuantile("_r", [0.99], 0.001)[0]
+    recs = None
+    for tier in (rated.filter(F.col("_r") <= cut), rated.filter(F.col("_r") > cut)):
+        most = tier.agg(F.max("_r")).first()[0]
+        if most is None:
+            continue
+        part = (model.recommendForUserSubset(tier.select("_u"), k + int(most))
+                     .select("_u", F.explode("recommendations").alias("r"))
+                     .select("_u", F.col("r._i").alias("_i"),
+                             F.col("r.rating").cast("double").alias("score")))
+        recs = part if recs is None else recs.unionByName(part)
+    rated.unpersist()
     unrated = recs.join(data.select("_u", "_i"), ["_u", "_i"], "left_anti")
     top = top_k_per_group(unrated, ["_u"], [F.desc("score"), F.asc("_i")], k)
     out = (top.join(users, "_u").join(items, "_i")
