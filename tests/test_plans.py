@@ -80,3 +80,15 @@ def test_running_aggregates_across_pieces(spark):
             last = v if v is not None else last
             want[(g, t)] = (s, last)
     assert got == want
+
+
+@pytest.mark.parametrize("name", ["airport_traffic", "best_legs", "top_carriers", "cheapest"])
+def test_aggregates_are_partial_before_the_shuffle(spark, name):
+    base = data_dir("sf0.001")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        df = JOBS[name](read_table(spark, base, "ontime"), read_table(spark, base, "market"))
+        plan = df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert "partial_" in plan, name
