@@ -51,22 +51,19 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
     When neither is set and the master is local, a fresh temporary folder is
-    created and registered; on a cluster the setting is required.
+    created and remembered by the context; on a cluster the setting is required.
     """
+    context = spark.sparkContext._jsc.sc()
     root = spark.conf.get(_CHECKPOINT_KEY, None)
-    if not root:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        root = jdir.get() if jdir.isDefined() else None
-    if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
-            raise RuntimeError(
-                "set spark.checkpoint.dir to a shared folder: jobs write their "
-                "outputs and checkpoints there")
-        root = tempfile.mkdtemp(prefix="contrail-")
-        spark.conf.set(_CHECKPOINT_KEY, root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
+    if context.getCheckpointDir().isEmpty():
+        if not root:
+            if not spark.sparkContext.master.startswith("local"):
+                raise RuntimeError(
+                    "set spark.checkpoint.dir to a shared folder: jobs write their "
+                    "outputs and checkpoints there")
+            root = tempfile.mkdtemp(prefix="contrail-")
+        spark.sparkContext.setCheckpointDir(root)
+    return (root or context.getCheckpointDir().get()).rstrip("/")
 
 
 def job_dir(spark: SparkSession, job: str) -> str:
