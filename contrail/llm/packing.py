@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -29,28 +30,42 @@ OPEN_SEQUENCES = 4096
 TASK_PIECES = 500_000
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: Byte-level BPE never merges across these parts of a text, so equal parts have equal ids.
-PARTS = re.compile(rf" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
-#: Parts whose ids a worker remembers, and characters that it splits at a time.
-MEMORY, CHUNK = 400_000, 1 << 20
+PARTS = re.compile(rf" ?[^\W_]+| ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
+#: Only where white space follows a space is the space not the start of a part.
+_RUNS = re.compile(rf" [{_SPACE}]")
+#: Words and parts whose ids a worker remembers, and characters that it splits at a time.
+WORDS_KNOWN, PARTS_KNOWN, CHUNK = 500_000, 800_000, 1 << 20
 
 
 class PartTokenizer:
-    """Ids as little-endian 32-bit bytes; each different part of the texts is encoded once."""
+    """Ids as little-endian 32-bit bytes; words seen before are looked up, not encoded again."""
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes] = {}
+        self.parts: dict[str, bytes] = {}
+        self.words: dict[str, bytes] = {}
+
+    def _encode_parts(self, texts: list[str]) -> list[bytes]:
+        split = [PARTS.findall(t) for t in texts]
+        new = list(set().union(*split).difference(self.parts))
+        if len(self.parts) + len(new) > PARTS_KNOWN:
+            self.parts.clear()
+            new = list(set().union(*split))
+        for part, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            self.parts[part] = array("I", found.ids).tobytes()
+        return [b"".join(map(self.parts.__getitem__, p)) for p in split]
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        parts = [PARTS.findall(t) for t in texts]
-        new = list(set().union(*parts).difference(self.known))
-        if len(self.known) + len(new) > MEMORY:
-            self.known.clear()
-            new = list(set().union(*parts))
-        for part, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[part] = b"".join(i.to_bytes(4, "little") for i in found.ids)
-        return [b"".join(map(self.known.__getitem__, p)) for p in parts]
+        """Ids of whole texts. Words are keyed without the space before them."""
+        split = [[t] if _RUNS.search(t) else t.split(" ") for t in texts]
+        heads = self._encode_parts([words[0] for words in split])
+        new = list(set().union(*(words[1:] for words in split)).difference(self.words))
+        if len(self.words) + len(new) > WORDS_KNOWN:
+            self.words.clear()
+            new = list(set().union(*(words[1:] for words in split)))
+        self.words.update(zip(new, self._encode_parts([" " + w for w in new])))
+        return [head + b"".join(map(self.words.__getitem__, words[1:])) for head, words in zip(heads, split)]
 
 
 _loaded: dict[str, PartTokenizer] = {}

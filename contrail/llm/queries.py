@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from contrail.llm import exact_dedup, packing, quality_classifier, quality_rules, simhash_dedup, suffix_dedup, url_rules
+from contrail.llm import (exact_dedup, language_id, packing, pieces, quality_classifier, quality_rules,
+                          simhash_dedup, suffix_dedup, url_rules)
 from contrail.llm.rows import ROW, number_rows
 
 #: The example lists of the pages table: a host and the start of a path.
@@ -50,3 +51,13 @@ def url_verdicts(spark: SparkSession, base: str) -> DataFrame:
 def text_quality(spark: SparkSession, base: str) -> DataFrame:
     """Quality score of every document, learnt from the labelled ones."""
     return quality_classifier.score_quality(_table(spark, base, "documents"), _table(spark, base, "labels"))
+
+
+def page_languages(spark: SparkSession, base: str) -> DataFrame:
+    """Language of every page from its text, markup and address."""
+    return language_id.identify_languages(_table(spark, base, "pages"), _table(spark, base, "documents"))
+
+
+def piece_segmentations(spark: SparkSession, base: str) -> DataFrame:
+    """The three best segmentations of every document, and whether the best one restores it."""
+    return pieces.summarise_segmentations(_table(spark, base, "documents"))
