@@ -30,7 +30,7 @@ from contrail.llm.rows import text_or_empty
 
 UNITS = re.compile(r" +[^ ]*|[^ ]+")
 #: Words whose segmentations a worker remembers.
-KNOWN = 400_000
+KNOWN = 600_000
 SPACE_MARK = "▁"
 
 
@@ -52,28 +52,74 @@ class PieceLattice:
                 self.bytes_of[i] = piece.replace(SPACE_MARK, " ").encode()
                 self.pieces[piece.replace(SPACE_MARK, " ")] = i, -math.log(i + 1)
         self.longest = max(map(len, self.pieces))
+        #: Every start of a piece, with (-1, 0) for those that are no piece themselves.
+        self.starts = {p[:n]: (-1, 0.0) for p in self.pieces for n in range(1, len(p))} | self.pieces
         self.byte_score = -math.log(model.vocab_size())
-        self.known: dict[str, list[tuple[float, bytes]]] = {}
-
-    def edges(self, unit: str) -> list[list[tuple[int, float, tuple[int, ...]]]]:
-        """For each end place: (start, score, ids) of the pieces that end there; lone characters fall back to bytes."""
-        out: list[list] = [[] for _ in range(len(unit) + 1)]
-        get = self.pieces.get
-        for start in range(len(unit)):
-            for end in range(start + 1, min(len(unit), start + self.longest) + 1):
+        self.known: dict[str, tuple[float, bytes, float]] = {}
+
+    def edges(self, unit: str) -> list[tuple[int, int, float, tuple[int, ...]]]:
+        """(start, end, score, ids) of all pieces in a word, by start; lone characters fall back to bytes."""
+        out, get, length = [], self.pieces.get, len(unit)
+        for start in range(length):
+            for end in range(start + 1, min(length, start + self.longest) + 1):
                 found = get(unit[start:end])
                 if found:
-                    out[end].append((start, found[1], found[:1]))
+                    out.append((start, end, found[1], found[:1]))
             if unit[start] not in self.pieces:
                 ids = tuple(self.byte_ids[b] for b in unit[start].encode())
-                out[start + 1].append((start, self.byte_score * len(ids), ids))
+                out.append((start, start + 1, self.byte_score * len(ids), ids))
         return out
 
+    def viterbi(self, unit: str) -> tuple[float, bytes, float]:
+        """Best score and ids of a word, and what its second best segmentation would cost more.
+
+        The second best leaves the best path somewhere, so its cost is the least
+        over all pieces off that path, each with the best way to it and from it.
+        """
+        length, get = len(unit), self.starts.get
+        best, back = [0.0] + [-math.inf] * length, [(0, 0)] * (length + 1)
+        edges = []
+        for start in range(length):
+            so_far = best[start]
+            for end in range(start + 1, length + 1):
+                found = get(unit[start:end])
+                if found is None:  # no piece begins like this
+                    break
+                piece, score = found
+                if piece >= 0:
+                    edges.append((start, end, score))
+                    if so_far + score > best[end]:
+                        best[end], back[end] = so_far + score, (start, piece)
+            if unit[start] not in self.pieces:
+                score = self.byte_score * len(unit[start].encode())
+                edges.append((start, start + 1, score))
+                if so_far + score > best[start + 1]:
+                    best[start + 1], back[start + 1] = so_far + score, (start, -1)
+        after, other = [-math.inf] * length + [0.0], -math.inf
+        for start, end, score in reversed(edges):
+            rest = score + after[end]
+            if rest > after[start]:
+                after[start] = rest
+        on_path, ids, place = {}, [], length
+        while place:
+            start, piece = back[place]
+            ids += (piece,) if piece >= 0 else [self.byte_ids[b] for b in reversed(unit[start].encode())]
+            on_path[place] = start
+            place = start
+        for start, end, score in edges:
+            through = best[start] + score + after[end]
+            if through > other and on_path.get(end) != start:
+                other = through
+        ids.reverse()
+        return best[-1], array("I", ids).tobytes(), best[-1] - other
+
     def segment(self, unit: str) -> list[tuple[float, bytes]]:
-        """The n best (score, ids as little-endian 32-bit bytes) of one word."""
-        edges, best = self.edges(unit), [0.0] * (len(unit) + 1)
-        for end in range(1, len(unit) + 1):
-            best[end] = max(best[start] + score for start, score, _ in edges[end])
+        """The n best (score, ids as little-endian 32-bit bytes) of one word, by A* from its end."""
+        into: list[list] = [[] for _ in range(len(unit) + 1)]
+        best = [0.0] + [-math.inf] * len(unit)
+        for start, end, score, ids in self.edges(unit):
+            into[end].append((start, score, ids))
+            best[end] = max(best[end], best[start] + score)
         queue: list = [(-best[-1], 0, len(unit), 0.0, None)]
         found, made = [], 0
         while queue and len(found) < self.n_best:
@@ -85,7 +131,7 @@ class PieceLattice:
                     path = path[1]
                 found.append((-total, ids.tobytes()))
                 continue
-            for start, score, ids in edges[place]:
+            for start, score, ids in into[place]:
                 made += 1
                 heapq.heappush(queue, (-(best[start] + score + tail), made, start, score + tail, (ids, path)))
         return found
@@ -95,21 +141,18 @@ class PieceLattice:
         units = UNITS.findall(" " + text) if text else []
         if len(self.known) > KNOWN:
             self.known.clear()
-        chain = []
-        for unit in units:
-            found = self.known.get(unit)
-            if found is None:
-                found = self.known[unit] = self.segment(unit)
-            chain.append(found)
-        parts = [c[0][1] for c in chain]
-        top = sum([c[0][0] for c in chain])
-        # only the words with the smallest gaps to their second best can take part
-        gaps = heapq.nsmallest(self.n_best - 1, ((c[0][0] - c[1][0], i) for i, c in enumerate(chain) if len(c) > 1))
+        for unit in set(units).difference(self.known):
+            self.known[unit] = self.viterbi(unit)
+        chain = [self.known[u] for u in units]
+        parts, top = [c[1] for c in chain], sum([c[0] for c in chain])
+        # the n best texts can only differ in the n - 1 words with the cheapest second choice
+        gaps = heapq.nsmallest(self.n_best - 1, zip([c[2] for c in chain], range(len(chain))))
         ways: list[tuple[float, tuple]] = [(0.0, ())]
         for _, i in gaps:
+            choices = self.segment(units[i])
             ways = heapq.nsmallest(self.n_best, [
-                (loss + chain[i][0][0] - score, (*swaps, (i, ids)) if k else swaps)
-                for loss, swaps in ways for k, (score, ids) in enumerate(chain[i])])
+                (loss + choices[0][0] - score, (*swaps, (i, ids)) if k else swaps)
+                for loss, swaps in ways for k, (score, ids) in enumerate(choices)])
         out = []
         for loss, swaps in ways:
             changed = parts

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from contrail.llm import (exact_dedup, language_id, packing, pieces, quality_classifier, quality_rules,
-                          simhash_dedup, suffix_dedup, url_rules)
+from contrail.llm import (exact_dedup, language_id, language_model, packing, pieces, quality_classifier,
+                          quality_rules, simhash_dedup, suffix_dedup, url_rules)
 from contrail.llm.rows import ROW, number_rows
 
 #: The example lists of the pages table: a host and the start of a path.
@@ -61,3 +61,8 @@ def page_languages(spark: SparkSession, base: str) -> DataFrame:
 def piece_segmentations(spark: SparkSession, base: str) -> DataFrame:
     """The three best segmentations of every document, and whether the best one restores it."""
     return pieces.summarise_segmentations(_table(spark, base, "documents"))
+
+
+def text_probabilities(spark: SparkSession, base: str) -> DataFrame:
+    """Log probability of every document under the word model and under plain word counts."""
+    return language_model.score_texts(_table(spark, base, "documents"))
