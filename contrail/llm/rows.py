@@ -6,6 +6,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from contrail.session import checkpoint_root
+
 ROW = "__row"
 #: The Java regular expression for the white space that separates words.
 SPACE = r"[\x20\x09-\x0D]+"
@@ -15,8 +17,12 @@ def number_rows(docs: DataFrame) -> DataFrame:
     """``docs`` with a unique row number in ``__row``, so that repeated ids and rows stay apart.
 
     The number follows from the position in the input files: every scan of the
-    same files numbers them alike, also when a lost task runs again.
+    same files numbers them alike, also when a lost task runs again. Rows that
+    come out of a shuffle have no fixed position, so they are checkpointed first.
     """
+    if "Exchange" in docs._jdf.queryExecution().executedPlan().toString():
+        checkpoint_root(docs.sparkSession)
+        docs = docs.checkpoint()
     return docs.withColumn(ROW, F.monotonically_increasing_id())
 
 
