@@ -5,22 +5,24 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One CSV field: a double-quoted run without quotes inside, or unquoted text without commas or quotes.
-_FIELD = r'(?:"[^"]*"|[^,"]*)'
-WELL_FORMED_CSV = rf"^{_FIELD}(?:,{_FIELD})*$"
+# One CSV field: quoted text, in which a quote is doubled, or text without commas or quotes. The
+# possessive repeats (*+) never step back, so a line of any length needs no stack.
+_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^,"]*+)'
+WELL_FORMED_CSV = rf"^{_FIELD}(?:,{_FIELD})*+$"
 INTEGER = r"^-?[0-9]+$"
 DECIMAL = r"^-?[0-9]+(?:\.[0-9]+)?$"
 ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
 def csv_fields(line: Column) -> Column:
-    """Fields of a well-formed CSV line, split on commas outside quotes, quotes removed.
+    """Fields of a well-formed CSV line, split on commas outside quotes; outer quotes go, doubled ones become one.
 
     Only meaningful when ``line`` matches ``WELL_FORMED_CSV``; a trailing comma
     yields a final empty field.
     """
-    raw = F.regexp_extract_all(line, F.lit(rf'(?:^|,)("[^"]*"|[^,"]*)'), 1)
-    return F.transform(raw, lambda f: F.regexp_replace(f, r'^"(.*)"$', "$1"))
+    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(rf",({_FIELD})"), 1)
+    return F.transform(raw, lambda f: F.when(
+        f.startswith('"'), F.replace(F.substr(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))).otherwise(f))
 
 
 def is_integer(text: Column) -> Column:

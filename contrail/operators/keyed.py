@@ -86,7 +86,7 @@ def range_query(movies: DataFrame, year: int, title_from: str, title_to: str) ->
                   .filter((F.col("year") == year) & F.col("title").between(title_from, title_to))
                   .select("year", "title", F.col("info.genres").alias("genres"),
                           F.get(F.col("info.actors"), 0).alias("first_actor")))
-    return global_rank(hits, [F.asc("title")]).select("rank", "year", "title", "genres",
+    return global_rank(hits, [F.asc("title")]).select(F.col("rank").cast("int").alias("rank"), "year", "title", "genres",
                                                         "first_actor")
 
 
@@ -128,9 +128,9 @@ def add_rating(movies: DataFrame, changes: DataFrame) -> DataFrame:
     j = inc.join(cat, MOVIE_KEY, "left")
     status = (F.when(F.col("_present").isNull(), "absent")
                .when(F.col("old_rating").isNull(), "no_rating").otherwise("updated"))
-    new = F.when(status == "updated", (F.col("old_rating") + F.col("_inc")).cast("decimal(4,1)"))
+    new = F.when(status == "updated", (F.col("old_rating") + F.col("_inc")).cast("decimal(12,1)"))
     return j.select(*MOVIE_KEY, status.alias("status"), "old_rating",
-                    new.cast("decimal(4,1)").alias("new_rating"), "requests")
+                    new.alias("new_rating"), "requests")
 
 
 def trim_actors(movies: DataFrame, changes: DataFrame) -> DataFrame:

@@ -71,7 +71,7 @@ def global_rank(df: DataFrame, order: Order, rank_col: str = "rank",
     # Only groups crossing a partition boundary have an offset: a few rows per partition.
     return (tagged.join(F.broadcast(offsets), ["_pid", *groups], "left")
                   .withColumn(rank_col, (F.coalesce(F.col("_off"), F.lit(0)) + F.col("_local"))
-                              .cast("int"))
+                              .cast("long"))
                   .drop("_pid", "_local", "_off"))
 
 

@@ -29,6 +29,11 @@ PROPS_SCHEMA = T.StructType([T.StructField("k", T.LongType())])
 
 def parse_json_column(df: DataFrame, col: str, schema: T.StructType = PROPS_SCHEMA,
                       keep: tuple[str, ...] = ()) -> DataFrame:
-    """Parse a JSON text column with a declared schema; absent or malformed fields are null."""
-    parsed = F.from_json(F.col(col), schema, {"mode": "PERMISSIVE"})
+    """Parse a JSON text column with a declared schema; absent or malformed fields are null.
+
+    The whole text must be one object. The parser stops after the first value,
+    so the text is read as the only element of an array.
+    """
+    whole = F.from_json(F.concat(F.lit("["), F.col(col), F.lit("]")), T.ArrayType(schema), {"mode": "PERMISSIVE"})
+    parsed = F.when(F.size(whole) == 1, F.get(whole, F.lit(0)))
     return df.select(*keep, *[parsed[f.name].alias(f.name) for f in schema.fields])

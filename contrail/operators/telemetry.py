@@ -102,7 +102,7 @@ def recent_series(stats: DataFrame, n: int = 29) -> DataFrame:
 
 
 def block_percentiles(lat: DataFrame, block: int = 20) -> DataFrame:
-    """Per host and full block of ``block`` samples, the 10th and 19th smallest values.
+    """Median and 95th percentile (nearest rank) per host and full block of ``block`` samples.
 
     Samples are ordered by (seq, replica); a trailing partial block gives no row.
     Sample numbers come from a range-partitioned rank within each host, so a
@@ -116,8 +116,8 @@ def block_percentiles(lat: DataFrame, block: int = 20) -> DataFrame:
     blocks = (numbered.groupBy("host", "block")
               .agg(F.count(F.lit(1)).alias("_n"), F.sort_array(F.collect_list("seconds")).alias("_v"))
               .filter(F.col("_n") == block))
-    return blocks.select("host", "block", F.get("_v", 9).alias("median"),
-                         F.get("_v", 18).alias("p95"))
+    return blocks.select("host", "block", F.get("_v", (block + 1) // 2 - 1).alias("median"),
+                         F.get("_v", -(-95 * block // 100) - 1).alias("p95"))
 
 
 def fanout_latency(lat: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from contrail.operators import flights as ops
 from contrail.session import job_dir
-from contrail.sources.tables import publish_table, read_table
+from contrail.sources.tables import newest_version, publish_table, publish_version, read_table
 
 # ---------------------------------------------------------------- traffic ---
 
@@ -142,16 +142,20 @@ FROM ontime WHERE {_COMPLETED} GROUP BY origin, dest
 """
 
 
-def route_mean_arrival_delay(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Mean arrival delay per route, published as a table keyed by (origin, dest)."""
+def route_mean_arrival_delay(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
+    """Mean arrival delay per route, published as a table keyed by (origin, dest).
+
+    With a folder ``out``, rows replace those of the same route in the version
+    published there before; other routes stay.
+    """
     from contrail.operators.keyed import upsert
 
     means = ops.route_mean_delay(read_table(spark, base_dir, "ontime"))
-    path = job_dir(spark, "route_mean_arrival_delay")
-    # An empty serving table receives the new rows, each replacing any row with its key.
-    current = spark.createDataFrame([], means.schema)
-    publish_table(upsert(current, means, ["origin", "dest"]), path, ["origin", "dest"])
-    return spark.read.parquet(path)
+    root = out or job_dir(spark, "route_mean_arrival_delay")
+    last = newest_version(spark, root)
+    current = (spark.createDataFrame([], means.schema) if last is None
+               else spark.read.parquet(f"{root}/version={last}"))
+    return publish_version(upsert(current, means, ["origin", "dest"]), root, ["origin", "dest"])
 
 
 ROUTE_DELAY_LOOKUP_SQL = f"""
@@ -198,16 +202,18 @@ TOP_FLIGHTS_BY_ROUTE_SQL = _TOPK.format(
     mean="mean_arr_delay")
 
 
-def _published(spark: SparkSession, df: DataFrame, job: str, keys: list[str]) -> DataFrame:
-    path = job_dir(spark, job)
-    publish_table(df, path, keys)
-    return spark.read.parquet(path).select(*df.columns)
+def _published(spark: SparkSession, df: DataFrame, job: str, keys: list[str], out: str | None = None) -> DataFrame:
+    """Publish as the next version below ``out``, or in a new folder; return what was written."""
+    return publish_version(df, out or job_dir(spark, job), keys)
 
 
-def top_carriers_by_origin(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per origin the ten best carriers by mean departure delay, published by origin and rank."""
+def top_carriers_by_origin(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
+    """Per origin the ten best carriers by mean departure delay, published by origin and rank.
+
+    With a folder ``out``, the ranking replaces the one published there before.
+    """
     ranked = ops.top_carriers_by_origin(read_table(spark, base_dir, "ontime"), k=10)
-    return _published(spark, ranked, "top_carriers_by_origin", ["origin", "rank"])
+    return _published(spark, ranked, "top_carriers_by_origin", ["origin", "rank"], out)
 
 
 def top_destinations_by_origin(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.session import job_dir
-from contrail.sources.tables import read_stream_table, read_table
+from contrail.sources.tables import publish_version, read_stream_table, read_table
 from contrail.streaming import feed as sf
 from contrail.streaming import text as st
 from contrail.streaming.sinks import latest_snapshot, serving_view
@@ -181,6 +181,8 @@ WHERE word NOT IN ('a', 'b', 'c') GROUP BY word
 """
 
 # ------------------------------------------------------------------- jobs --
+# A job given a folder ``out`` keeps its tables and its checkpoint there: called again, it takes up
+# where it stopped and reads only new files. Without one, it starts afresh in a folder of its own.
 
 
 def _feed(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -191,48 +193,49 @@ def _flights(spark: SparkSession, base_dir: str, topic: str | None = None) -> Da
     return sf.valid_flights(_feed(spark, base_dir), topic)
 
 
-def parse_flight_feed(spark: SparkSession, base_dir: str) -> DataFrame:
+def parse_flight_feed(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
     """Parse the feed stream into a flights table and a quarantine table; return the flights."""
-    out = job_dir(spark, "parse_flight_feed")
+    out = out or job_dir(spark, "parse_flight_feed")
     sf.parse_to_tables(_feed(spark, base_dir), out, f"{out}/_checkpoint")
     from contrail.sources.feed import FLIGHT_COLUMNS
     return spark.read.parquet(f"{out}/flights").select(*FLIGHT_COLUMNS)
 
 
-def stream_top_airports(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_top_airports(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
     """Running top ten airports over the feed; the published table after the last batch."""
-    out = job_dir(spark, "stream_top_airports")
+    out = out or job_dir(spark, "stream_top_airports")
     sf.running_top_airports(_flights(spark, base_dir), f"{out}/top", f"{out}/_checkpoint")
     return latest_snapshot(spark, f"{out}/top")
 
 
-def stream_best_airlines(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_best_airlines(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
     """Running lowest ten mean arrival delays per (airline, carrier)."""
-    out = job_dir(spark, "stream_best_airlines")
+    out = out or job_dir(spark, "stream_best_airlines")
     sf.running_best_airlines(_flights(spark, base_dir, "ontime14"), f"{out}/top",
                              f"{out}/_checkpoint")
     return latest_snapshot(spark, f"{out}/top")
 
 
-def _serving(spark, base_dir, job, topic, keys, metric, sum_name, mean_name) -> DataFrame:
-    out = job_dir(spark, job)
+def _serving(spark, base_dir, job, topic, keys, metric, sum_name, mean_name, out=None) -> DataFrame:
+    out = out or job_dir(spark, job)
     sf.publish_running_mean(_flights(spark, base_dir, topic), keys, metric, sum_name, mean_name,
                             f"{out}/serving", f"{out}/_checkpoint")
     return serving_view(spark, f"{out}/serving", keys).select(
         *keys, sum_name, "flights", mean_name)
 
 
-def stream_origin_carrier_delay(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_origin_carrier_delay(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
     """Running mean departure delay per (origin, carrier, airline) in a keyed serving table."""
     return _serving(spark, base_dir, "stream_origin_carrier_delay", "ontime14",
                     ["origin", "carrier", "airline_id"], "dep_delay", "dep_delay_sum",
-                    "mean_dep_delay")
+                    "mean_dep_delay", out)
 
 
-def stream_route_delay(spark: SparkSession, base_dir: str, metric: str = "dep_delay") -> DataFrame:
+def stream_route_delay(spark: SparkSession, base_dir: str, metric: str = "dep_delay",
+                       out: str | None = None) -> DataFrame:
     """Running mean delay per directed route (departure delay by default)."""
     return _serving(spark, base_dir, "stream_route_delay", None, ["origin", "dest"], metric,
-                    "delay_sum", "mean_delay")
+                    "delay_sum", "mean_delay", out)
 
 
 def stream_route_carrier_delay(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -286,9 +289,9 @@ def _texts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stream_word_count(spark: SparkSession, base_dir: str,
-                      initial: Mapping[str, int] | None = None) -> DataFrame:
+                      initial: Mapping[str, int] | None = None, out: str | None = None) -> DataFrame:
     """Running single-space word counts of document lines, seeded with initial counts."""
-    out = job_dir(spark, "stream_word_count")
+    out = out or job_dir(spark, "stream_word_count")
     st.running_word_count(_texts(spark, base_dir), f"{out}/counts", f"{out}/_checkpoint")
     seed = initial if initial is not None else {"hello": 1, "world": 1}
     return st.add_seed(serving_view(spark, f"{out}/counts", ["word"]), seed)
@@ -304,14 +307,14 @@ def lexicon_scores(spark: SparkSession, base_dir: str,
 
 
 def exclude_listed_words(spark: SparkSession, base_dir: str,
-                         blocklist: Sequence[str] = DEFAULT_BLOCKLIST) -> DataFrame:
+                         blocklist: Sequence[str] = DEFAULT_BLOCKLIST, out: str | None = None) -> DataFrame:
     """Running word counts without blocklisted words (the dropped count is kept beside them)."""
-    out = job_dir(spark, "exclude_listed_words")
+    out = out or job_dir(spark, "exclude_listed_words")
     st.running_counts_excluding(_texts(spark, base_dir), blocklist, f"{out}/counts",
                                 f"{out}/_checkpoint")
     dropped = st.dropped_total(spark, f"{out}/counts")
-    (spark.createDataFrame([("dropped", dropped)], "counter string, value long")
-          .write.parquet(f"{out}/counters"))
+    publish_version(spark.createDataFrame([("dropped", dropped)], "counter string, value long"),
+                    f"{out}/counters", ["counter"])
     return serving_view(spark, f"{out}/counts/words", ["word"]).select("word", "count")
 
 

@@ -5,18 +5,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+_AS_IT_IS = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
 
 def write_delimited(df: DataFrame, path: str, sep: str = "\t", header: bool = False) -> None:
-    """Write result rows as delimited text part files (TSV by default, no header)."""
-    (df.write.mode("errorifexists").option("sep", sep).option("header", header)
-       .option("nullValue", "").option("emptyValue", "").csv(path))
+    """Write result rows as delimited text part files (TSV by default, no header).
+
+    ``read_delimited`` gives back the same text: nothing is trimmed, quotes are
+    doubled, and an empty text is quoted to tell it from null.
+    """
+    (df.write.mode("errorifexists").option("sep", sep).option("header", header).options(**_AS_IT_IS)
+       .option("nullValue", "").option("emptyValue", '""').csv(path))
 
 
 def read_delimited(spark: SparkSession, path: str, schema: StructType, sep: str = ",",
                    header: bool = False) -> DataFrame:
     """Read delimited text with a declared schema; quoted fields may hold the separator."""
     return (spark.read.schema(schema).option("sep", sep).option("header", header)
-            .option("quote", '"').option("escape", '"').option("mode", "PERMISSIVE").csv(path))
+            .options(**_AS_IT_IS).option("mode", "PERMISSIVE")
+            .option("nullValue", "\0")  # else a quoted empty text would be null, as an absent one is
+            .csv(path))
 
 
 def read_evolving(spark: SparkSession, path: str) -> DataFrame:

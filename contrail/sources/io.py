@@ -34,13 +34,15 @@ def split_record_types(lines: DataFrame, sep: str, layouts: Mapping[int, Sequenc
     """Route mixed delimited records by field count: one DataFrame of named string columns per layout.
 
     ``layouts`` maps a field count to the column names of records with that
-    many fields; other records are dropped.
+    many fields. Records of any other length are returned whole under key 0.
     """
     parts = lines.select(F.split(F.col(col), sep, -1).alias("_f"))
     out = {}
     for n, names in layouts.items():
         out[n] = parts.filter(F.size("_f") == n).select(
             *[F.get("_f", i).alias(name) for i, name in enumerate(names)])
+    known = F.size(F.split(F.col(col), sep, -1)).isin(list(layouts))
+    out[0] = lines.filter(~F.coalesce(known, F.lit(False))).select(col)
     return out
 
 
@@ -111,7 +113,7 @@ def read_labeled_vectors(spark: SparkSession, path: str, fmt: str = "libsvm",
         parts = F.split(F.trim(F.col("value")), " +")
         df = spark.read.text(path).select(
             F.get(parts, 0).cast("double").alias("label"),
-            array_to_vector(F.transform(F.slice(parts, 2, 1 << 20), lambda x: x.cast("double")))
+            array_to_vector(F.transform(F.slice(parts, F.lit(2), F.greatest(F.size(parts) - 1, F.lit(0))), lambda x: x.cast("double")))
             .alias("features"))
     if zero_negative:
         df = df.withColumn("label", F.when(F.col("label") == -1, 0.0).otherwise(F.col("label")))

@@ -35,7 +35,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         return F.get(f, i)
 
     reason = (
-        F.when(~F.col("line").rlike(WELL_FORMED_CSV), "malformed quoting")
+        F.when(F.col("line").isNotNull() & f.isNull(), "malformed quoting")
          .when(at(0) == "Year", "header")
          .when(F.size(f) != FIELDS, "field count")
          .when(~(is_integer(at(YEAR)) & is_integer(at(MONTH)) & is_integer(at(DAY))

@@ -18,14 +18,47 @@ def read_stream_table(spark: SparkSession, base_dir: str, name: str,
 
     The schema is taken from the stored files once and declared on the stream,
     so nothing is inferred per batch. ``files_per_trigger`` caps how many new
-    files one micro-batch takes.
+    files one micro-batch takes. A table may be one file or a folder of part files.
     """
     base = base_dir.rstrip("/")
-    schema = spark.read.parquet(f"{base}/{name}.parquet").schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    table = f"{base}/{name}.parquet"
+    reader = spark.readStream.schema(spark.read.parquet(table).schema)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(base)
+    status = _file_status(spark, table)
+    if status is not None and status.isDirectory():
+        return reader.parquet(table)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base)
+
+
+def _file_status(spark: SparkSession, path: str):
+    """Hadoop's status of a path in any file system Spark reads, or None where nothing is."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    found = where.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(where)
+    return found[0] if found is not None and len(found) else None
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    return _file_status(spark, path) is not None
+
+
+def newest_version(spark: SparkSession, root: str) -> int | None:
+    """Number of the newest complete version of a published table, or None before the first."""
+    marks = spark._jvm.org.apache.hadoop.fs.Path(f"{root}/version=*/_SUCCESS")
+    found = marks.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marks) or []
+    return max((int(f.getPath().getParent().getName().split("=")[1]) for f in found), default=None)
+
+
+def publish_version(df: DataFrame, root: str, keys: Sequence[str]) -> DataFrame:
+    """Replace the table published below ``root``: write the next version and return it.
+
+    Earlier versions stay until someone removes them, so jobs that still read one are not cut off.
+    """
+    spark = df.sparkSession
+    last = newest_version(spark, root)
+    path = f"{root}/version={0 if last is None else last + 1}"
+    publish_table(df, path, keys)
+    return spark.read.parquet(path).select(*df.columns)
 
 
 def publish_table(df: DataFrame, path: str, keys: Sequence[str],

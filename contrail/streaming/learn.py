@@ -16,6 +16,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from contrail.sources.tables import path_exists
 from contrail.streaming.sinks import run_available
 
 
@@ -33,11 +34,14 @@ def nearest_centre(arr: Column, centres: np.ndarray) -> Column:
     return best["i"]
 
 
-def _load_state(spark: SparkSession, path: str):
-    try:
-        rows = spark.read.json(path).orderBy(F.desc("epoch")).limit(1).collect()
-    except Exception:
+def _load_state(spark: SparkSession, path: str, before: int | None = None):
+    """The newest model, or the newest saved before batch ``before``; None if there is none."""
+    if not path_exists(spark, path):
         return None
+    saved = spark.read.schema("epoch long, state string").json(path)
+    if before is not None:
+        saved = saved.filter(F.col("epoch") < before)
+    rows = saved.orderBy(F.desc("epoch")).limit(1).collect()
     return json.loads(rows[0]["state"]) if rows else None
 
 
@@ -49,12 +53,11 @@ def streaming_kmeans(vectors: DataFrame, col: str, k: int, dim: int, models_path
     as in streaming k-means; the initial centres are seeded standard normals.
     """
     spark = vectors.sparkSession
-    state = _load_state(spark, models_path)
-    if state is None:
-        rng = np.random.default_rng(seed)
-        state = {"centres": rng.standard_normal((k, dim)).tolist(), "weights": [0.0] * k}
+    start = {"centres": np.random.default_rng(seed).standard_normal((k, dim)).tolist(), "weights": [0.0] * k}
 
     def update(batch: DataFrame, epoch: int) -> None:
+        # A batch that runs again after a stop starts from the same model as before.
+        state = _load_state(spark, models_path, epoch) or start
         centres = np.array(state["centres"])
         weights = np.array(state["weights"])
         arr = F.col(col).cast("array<double>")
@@ -68,7 +71,7 @@ def streaming_kmeans(vectors: DataFrame, col: str, k: int, dim: int, models_path
             total = weights[c] + n
             centres[c] = (centres[c] * weights[c] + s) / total
             weights[c] = total
-        state["centres"], state["weights"] = centres.tolist(), weights.tolist()
+        state = {"centres": centres.tolist(), "weights": weights.tolist()}
         spark.createDataFrame([(epoch, json.dumps(state))], "epoch long, state string") \
             .write.mode("overwrite").json(f"{models_path}/epoch={epoch}")
 
@@ -90,9 +93,9 @@ def streaming_linear_regression(rows: DataFrame, features: Sequence[str], label:
     weight vector (intercept first) is saved under the batch id.
     """
     spark = rows.sparkSession
-    state = _load_state(spark, models_path) or {"weights": [0.0] * (len(features) + 1)}
 
     def update(batch: DataFrame, epoch: int) -> None:
+        state = _load_state(spark, models_path, epoch) or {"weights": [0.0] * (len(features) + 1)}
         data = batch.select(*[F.col(f).cast("double") for f in features],
                             F.col(label).cast("double").alias("_y")).dropna().persist()
         w = np.array(state["weights"])
@@ -109,7 +112,7 @@ def streaming_linear_regression(rows: DataFrame, features: Sequence[str], label:
             grad = np.array([g[f"g{j}"] for j in range(len(features) + 1)], dtype=float) / g["n"]
             w = w - step * grad
         data.unpersist()
-        state["weights"] = w.tolist()
+        state = {"weights": w.tolist()}
         spark.createDataFrame([(epoch, json.dumps(state))], "epoch long, state string") \
             .write.mode("overwrite").json(f"{models_path}/epoch={epoch}")
 
