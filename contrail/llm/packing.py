@@ -8,6 +8,7 @@ none fits, the fullest is closed.
 
 from __future__ import annotations
 
+import gc
 import os
 import re
 import zlib
@@ -60,12 +61,17 @@ class PartTokenizer:
         """Ids of whole texts. Words are keyed without the space before them."""
         split = [[t] if _RUNS.search(t) else t.split(" ") for t in texts]
         heads = self._encode_parts([words[0] for words in split])
-        new = list(set().union(*(words[1:] for words in split)).difference(self.words))
-        if len(self.words) + len(new) > WORDS_KNOWN:
+        if len(self.words) > WORDS_KNOWN:
             self.words.clear()
-            new = list(set().union(*(words[1:] for words in split)))
+        found = [list(map(self.words.get, words)) for words in split]
+        gaps = [[i for i, ids in enumerate(f) if ids is None and i] for f in found]
+        new = list({words[i] for words, gap in zip(split, gaps) for i in gap})
         self.words.update(zip(new, self._encode_parts([" " + w for w in new])))
-        return [head + b"".join(map(self.words.__getitem__, words[1:])) for head, words in zip(heads, split)]
+        for head, words, f, gap in zip(heads, split, found, gaps):
+            f[0] = head
+            for i in gap:
+                f[i] = self.words[words[i]]
+        return list(map(b"".join, found))
 
 
 _loaded: dict[str, PartTokenizer] = {}
@@ -127,14 +133,26 @@ class OpenSequences:
         return sequence, self.size - places
 
 
-def token_pieces(docs: DataFrame, tokenizer: str, most: int = SEQUENCE_TOKENS, end_id: int = END_ID) -> DataFrame:
-    """The pieces of every document: __row, doc_id, piece, start, length, ids_crc32, and ids with ``end_id`` last."""
+def token_pieces(docs: DataFrame, tokenizer: str, most: int = SEQUENCE_TOKENS, end_id: int = END_ID,
+                 keep_ids: bool = True) -> DataFrame:
+    """The pieces of every document: __row, doc_id, piece, start, length, ids_crc32, and ids with ``end_id`` last.
+
+    Without ``keep_ids`` the column ids is null, which saves moving all tokens out of the workers.
+    """
     end = end_id.to_bytes(4, "little")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core
         if tokenizer not in _loaded:
             _loaded[tokenizer] = PartTokenizer(tokenizer)
+        # Nothing here refers to itself, and looking for such garbage among millions of words takes long.
+        gc.disable()
+        try:
+            yield from pieces_of(batches)
+        finally:
+            gc.enable()
+
+    def pieces_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = 0
             for group in _groups(batch["text"].to_pylist()):
@@ -149,7 +167,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, most: int = SEQUENCE_TOKENS, e
                 yield pa.RecordBatch.from_pydict({
                     ROW: batch[ROW].take(owner), "doc_id": batch["doc_id"].take(owner), "piece": pa.array(piece, pa.int32()),
                     "start": pa.array(start), "length": pa.array(length), "ids_crc32": pa.array(map(zlib.crc32, ids), pa.int64()),
-                    "ids": pa.array(ids, pa.binary())})
+                    "ids": pa.array(ids, pa.binary()) if keep_ids else pa.nulls(len(ids), pa.binary())})
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select(ROW, "doc_id", text_or_empty().alias("text")).mapInArrow(
@@ -187,4 +205,4 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
     """
     checkpoint_root(docs.sparkSession)
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return place_pieces(token_pieces(number_rows(docs), path).drop("ids").checkpoint()).drop(ROW)
+    return place_pieces(token_pieces(number_rows(docs), path, keep_ids=False).drop("ids").checkpoint()).drop(ROW)
