@@ -30,7 +30,7 @@ from contrail.llm.rows import text_or_empty
 
 UNITS = re.compile(r" +[^ ]*|[^ ]+")
 #: Words whose segmentations a worker remembers.
-KNOWN = 600_000
+KNOWN = 300_000
 SPACE_MARK = "▁"
 
 
@@ -199,26 +199,30 @@ def encode_texts(docs: DataFrame, model: str, n_best: int = 3) -> DataFrame:
         encode, f"doc_id {kind}, text string, segmentations array<struct<score double, ids binary>>")
 
 
-def decode_texts(encoded: DataFrame, model: str) -> DataFrame:
-    """``encoded`` with the text restored from its best segmentation in ``decoded``."""
+def decode_texts(encoded: DataFrame, model: str, ids: str = "ids") -> DataFrame:
+    """``encoded`` with the text restored from the column ``ids`` in ``decoded``; null ids give null."""
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = lattice(model)
         for batch in batches:
-            texts = [pieces.decode(x) for x in batch["best"].to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "decoded"])
+            for at in range(0, batch.num_rows, 256):
+                part = batch.slice(at, 256)
+                texts = [None if x is None else pieces.decode(x) for x in part[ids].to_pylist()]
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], [*part.schema.names, "decoded"])
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in encoded.schema)
-    best = encoded.withColumn("best", F.get("segmentations", F.lit(0)).ids)
-    return best.mapInArrow(decode, f"{fields}, best binary, decoded string")
+    return encoded.mapInArrow(decode, f"{fields}, decoded string")
 
 
 def summarise_segmentations(docs: DataFrame, model: str | None = None, n_best: int = 3) -> DataFrame:
     """Per document: doc_id, n_pieces, ids_crc32, scores (best first) and round_trip.
 
-    ``model`` defaults to the 32k vocabulary in the folder TOKENIZER_DIR.
+    ``model`` defaults to the 32k vocabulary in the folder TOKENIZER_DIR. Only
+    the best ids and a digest of the text go on to be decoded and compared.
     """
     path = model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    decoded = decode_texts(encode_texts(docs, path, n_best), path)
-    return decoded.select(
-        "doc_id", (F.octet_length("best") / 4).cast("long").alias("n_pieces"), F.crc32("best").alias("ids_crc32"),
-        F.col("segmentations.score").alias("scores"), (F.col("decoded") == F.col("text")).alias("round_trip"))
+    encoded = encode_texts(docs, path, n_best).select(
+        "doc_id", F.col("segmentations.score").alias("scores"), F.sha2("text", 256).alias("digest"),
+        F.get("segmentations", F.lit(0)).ids.alias("ids"))
+    return decode_texts(encoded, path).select(
+        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_pieces"), F.crc32("ids").alias("ids_crc32"),
+        "scores", (F.sha2("decoded", 256) == F.col("digest")).alias("round_trip"))
