@@ -11,6 +11,8 @@ is enough to sort the suffixes that start at anchors, about one byte in thirty.
    the last suffix taken, and reads bytes only beyond it. The common prefixes of
    neighbours, with the bytes left of each anchor, tell which strings are equal.
 4. Each block cuts the bytes that repeats cover.
+
+Steps 2 and 4 deal texts out by block in the same way, so Spark moves them once.
 """
 
 from __future__ import annotations
@@ -31,6 +33,7 @@ LENGTH, GRAM = 100, 40
 LEFT = LENGTH - GRAM  # an anchor starts at most this many bytes into its string
 #: Rows of the input that are cut and sorted together.
 BLOCK_BITS = 11
+BLOCK, ORDER = "__block", "__order"
 #: Suffixes that one task merges, as a mean.
 MERGE_SUFFIXES = 200_000
 _STEP = 1 << 20
@@ -75,7 +78,7 @@ def _list_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
     now, held = -1, []
     for batch in batches:
-        for block, text in zip(batch["block"].to_pylist(), utf8(batch["text"])):
+        for block, text in zip(batch[BLOCK].to_pylist(), utf8(batch["text"])):
             if block != now and held:
                 yield rows(now, held)
                 held = []
@@ -169,20 +172,16 @@ def merge_runs(runs: list[Iterator[tuple[int, int]]]) -> Iterator[tuple[int, int
             node >>= 1
 
 
-_SORTED = "part int, block long, row long, start long, stop long, count long, meta binary, run binary"
+_SORTED = pa.schema({"part": pa.int64(), "count": pa.int64(), "meta": pa.binary(), "run": pa.binary(), "spans": pa.binary()})
+_SPAN = np.dtype([("row", "<i8"), ("start", "<i8"), ("stop", "<i8")])
 
 
 def _sort_block(docs: pa.Table, shared: pa.Table, parts: int) -> pa.Table:
-    """The block's front-coded runs, and the spans of strings that repeat within the block."""
+    """One row per part with the block's front-coded run, and one with the spans that repeat within the block."""
     wanted = np.sort(shared["hash"].to_numpy())
     first: dict[tuple[bytes, bytes], tuple] = {}
-    out: dict[str, list] = {f.split()[0]: [] for f in _SORTED.split(", ")}
-
-    def add(**row) -> None:
-        for name, values in out.items():
-            values.append(row.get(name))
-
-    ids, rows = docs["doc"].to_pylist(), docs[ROW].to_pylist()
+    out, spans = [], []
+    ids, rows = docs[ORDER].to_pylist(), docs[ROW].to_pylist()
     order = sorted(range(len(ids)), key=lambda i: (ids[i], rows[i]))
     texts = utf8(docs["text"].combine_chunks())
     for i in order if len(wanted) else ():
@@ -197,21 +196,29 @@ def _sort_block(docs: pa.Table, shared: pa.Table, parts: int) -> pa.Table:
                 continue
             left, right = len(key[0]), len(key[1])
             if left + right >= LENGTH:  # every string around this anchor stands earlier in the block
-                add(row=rows[i], start=x - left, stop=x + min(right, LENGTH))
+                spans.append((rows[i], x - left, x + right))
     runs: dict[int, list] = {}
     for (before, after), (doc, row, x, part) in first.items():
         runs.setdefault(part, []).append((after.ljust(LENGTH, b"\0"), doc, row, x, len(before), len(after), before[::-1]))
     for part, found in runs.items():
         found.sort()
-        add(part=part, count=len(found), run=zlib.compress(front_code([f[0] for f in found]), 1),
-            meta=zlib.compress(np.array([f[1:] for f in found], _RUN).tobytes(), 1))
-    out["block"] = [docs["block"][0].as_py() if len(ids) else 0] * len(out["part"])
-    kinds = {"part": pa.int32(), "meta": pa.binary(), "run": pa.binary()}
-    return pa.table({k: pa.array(v, kinds.get(k, pa.int64())) for k, v in out.items()})
+        out.append({"part": part, "count": len(found), "run": zlib.compress(front_code([f[0] for f in found]), 1),
+                    "meta": zlib.compress(np.array([f[1:] for f in found], _RUN).tobytes(), 1)})
+    if spans:
+        out.append({"part": docs[BLOCK][0].as_py() % parts, "spans": zlib.compress(np.array(spans, _SPAN).tobytes(), 1)})
+    return pa.Table.from_pylist(out, _SORTED)
 
 
 def _merge_part(table: pa.Table) -> pa.Table:
-    """Spans around the anchors of one part that repeat an earlier string."""
+    """Spans around the anchors of one part that repeat an earlier string, and those that blocks found alone."""
+    own = [np.frombuffer(zlib.decompress(x), _SPAN) for x in table["spans"].drop_null().to_pylist()]
+    table = table.filter(table["run"].is_valid())
+    merged = _merge_sorted(table) if table.num_rows else np.zeros(0, _SPAN)
+    spans = np.concatenate([merged, *own])
+    return pa.table({BLOCK: spans["row"] >> BLOCK_BITS, **{c: spans[c] for c in _SPAN.names}})
+
+
+def _merge_sorted(table: pa.Table) -> np.ndarray:
     metas = [np.frombuffer(zlib.decompress(m), _RUN) for m in table["meta"].to_pylist()]
     runs = [read_run(zlib.decompress(r), n) for r, n in zip(table["run"].to_pylist(), table["count"].to_pylist())]
     starts = np.cumsum([0, *map(len, metas)])[:-1].tolist()
@@ -239,26 +246,30 @@ def _merge_part(table: pa.Table) -> pa.Table:
         most[repeated] = offset
         least[repeated] = np.minimum(least[repeated], offset)
     hit = most >= 0
-    return pa.table({"row": meta["row"][hit], "start": meta["at"][hit] - most[hit], "stop": meta["at"][hit] - least[hit] + LENGTH})
+    spans = np.zeros(hit.sum(), _SPAN)
+    spans["row"], spans["start"], spans["stop"] = meta["row"][hit], (meta["at"] - most)[hit], (meta["at"] - least)[hit] + LENGTH
+    return spans
+
+
+def text_blocks(docs: DataFrame) -> DataFrame:
+    """``docs`` with row number, block, and the id that says which document is earlier (null is the largest)."""
+    return number_rows(docs).withColumns({
+        BLOCK: F.shiftright(ROW, BLOCK_BITS), ORDER: F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1))})
 
 
-def repeated_spans(docs: DataFrame) -> DataFrame:
-    """block, row, start and stop (bytes) of passages of numbered ``docs`` that stand earlier.
+def repeated_spans(blocks: DataFrame) -> DataFrame:
+    """__block, row, start and stop (bytes) of passages of ``text_blocks`` that stand earlier.
 
-    Earlier means a smaller doc_id (null is the largest), or the same document
-    further left; of repeated ids the first row. Spans may overlap.
+    Earlier means a smaller doc_id, or the same document further left; of
+    repeated ids the first row. Spans may overlap.
     """
-    checkpoint_root(docs.sparkSession)
-    blocks = docs.select(ROW, F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("doc"),
-                         F.shiftright(ROW, BLOCK_BITS).alias("block"), text_or_empty().alias("text"))
-    shared = (blocks.select("block", "text").mapInArrow(_list_anchors, "hash long, block long, twice boolean")
+    checkpoint_root(blocks.sparkSession)
+    shared = (blocks.select(BLOCK, "text").mapInArrow(_list_anchors, "hash long, block long, twice boolean")
               .repartition("hash").sortWithinPartitions("hash").mapInArrow(_shared, "hash long, block long").checkpoint())
     parts = shared.count() // MERGE_SUFFIXES + 1
-    runs = blocks.groupBy("block").cogroup(shared.withColumn("hash", F.col("hash")).groupBy("block")).applyInArrow(
-        lambda d, s: _sort_block(d, _unsigned(s), parts), _SORTED).checkpoint()
-    merged = runs.filter("part is not null").groupBy("part").applyInArrow(_merge_part, "row long, start long, stop long")
-    spans = runs.filter("part is null").select("row", "start", "stop").union(merged)
-    return spans.select(F.shiftright("row", BLOCK_BITS).alias("block"), "row", "start", "stop")
+    runs = blocks.groupBy(BLOCK).cogroup(shared.groupBy("block")).applyInArrow(
+        lambda d, s: _sort_block(d, _unsigned(s), parts), "part long, count long, meta binary, run binary, spans binary")
+    return runs.groupBy("part").applyInArrow(_merge_part, f"{BLOCK} long, row long, start long, stop long")
 
 
 def _unsigned(shared: pa.Table) -> pa.Table:
@@ -284,7 +295,7 @@ def _kept(text: bytes, runs: list[tuple[int, int]]) -> bytes:
 
 def summarise_repeats(docs: DataFrame) -> DataFrame:
     """Per document: doc_id, n_bytes, n_removed, n_spans, and kept_sha256 of the bytes that stay."""
-    numbered = number_rows(docs)
+    blocks = text_blocks(docs.select("doc_id", text_or_empty().alias("text")))
 
     def measure(block: pa.Table, spans: pa.Table) -> pa.Table:
         cuts, out = _cuts(block[ROW], spans), []
@@ -296,8 +307,7 @@ def summarise_repeats(docs: DataFrame) -> DataFrame:
             ("n_bytes", "n_removed", "n_spans", "kept_sha256"), columns, (pa.int64(),) * 3 + (pa.string(),))}})
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    blocks = numbered.select(F.shiftright(ROW, BLOCK_BITS).alias("block"), ROW, "doc_id", text_or_empty().alias("text"))
-    return blocks.groupBy("block").cogroup(repeated_spans(numbered).groupBy("block")).applyInArrow(
+    return blocks.groupBy(BLOCK).cogroup(repeated_spans(blocks).groupBy(BLOCK)).applyInArrow(
         measure, f"doc_id {kind}, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
 
 
@@ -307,7 +317,7 @@ def cut_repeats(docs: DataFrame) -> DataFrame:
     Characters of which only some bytes are covered go with the passage. Where
     there is a column n_chars, it counts the new text.
     """
-    numbered = number_rows(docs).withColumn("__block", F.shiftright(ROW, BLOCK_BITS))
+    blocks = text_blocks(docs)
     names = docs.columns
 
     def cut(block: pa.Table, spans: pa.Table) -> pa.Table:
@@ -316,5 +326,5 @@ def cut_repeats(docs: DataFrame) -> DataFrame:
                  for r, t in zip(block[ROW].to_pylist(), block["text"].to_pylist())]
         return block.select(names).set_column(names.index("text"), "text", pa.array(texts, pa.string()))
 
-    out = numbered.groupBy("__block").cogroup(repeated_spans(numbered).groupBy("block")).applyInArrow(cut, docs.schema)
+    out = blocks.groupBy(BLOCK).cogroup(repeated_spans(blocks).groupBy(BLOCK)).applyInArrow(cut, docs.schema)
     return out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in names else out
