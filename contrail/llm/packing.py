@@ -32,22 +32,20 @@ TASK_PIECES = 500_000
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: Byte-level BPE never merges across these parts of a text, so equal parts have equal ids.
 PARTS = re.compile(rf" ?[^\W_]+| ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
-#: Only where white space follows a space is the space not the start of a part.
-_RUNS = re.compile(rf" [{_SPACE}]")
-#: Words and parts whose ids a worker remembers, and characters that it splits at a time.
-WORDS_KNOWN, PARTS_KNOWN, CHUNK = 500_000, 800_000, 1 << 20
+#: Parts whose ids a worker remembers, and characters that it splits at a time.
+PARTS_KNOWN, CHUNK = 1_300_000, 1 << 20
 
 
 class PartTokenizer:
-    """Ids as little-endian 32-bit bytes; words seen before are looked up, not encoded again."""
+    """Ids as little-endian 32-bit bytes; parts seen before are looked up, not encoded again."""
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.parts: dict[str, bytes] = {}
-        self.words: dict[str, bytes] = {}
 
-    def _encode_parts(self, texts: list[str]) -> list[bytes]:
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Ids of whole texts."""
         split = [PARTS.findall(t) for t in texts]
         new = list(set().union(*split).difference(self.parts))
         if len(self.parts) + len(new) > PARTS_KNOWN:
@@ -57,22 +55,6 @@ class PartTokenizer:
             self.parts[part] = array("I", found.ids).tobytes()
         return [b"".join(map(self.parts.__getitem__, p)) for p in split]
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of whole texts. Words are keyed without the space before them."""
-        split = [[t] if _RUNS.search(t) else t.split(" ") for t in texts]
-        heads = self._encode_parts([words[0] for words in split])
-        if len(self.words) > WORDS_KNOWN:
-            self.words.clear()
-        found = [list(map(self.words.get, words)) for words in split]
-        gaps = [[i for i, ids in enumerate(f) if ids is None and i] for f in found]
-        new = list({words[i] for words, gap in zip(split, gaps) for i in gap})
-        self.words.update(zip(new, self._encode_parts([" " + w for w in new])))
-        for head, words, f, gap in zip(heads, split, found, gaps):
-            f[0] = head
-            for i in gap:
-                f[i] = self.words[words[i]]
-        return list(map(b"".join, found))
-
 
 _loaded: dict[str, PartTokenizer] = {}
 
@@ -145,7 +127,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, most: int = SEQUENCE_TOKENS, e
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core
         if tokenizer not in _loaded:
             _loaded[tokenizer] = PartTokenizer(tokenizer)
-        # Nothing here refers to itself, and looking for such garbage among millions of words takes long.
+        # Nothing here refers to itself, and looking for such garbage among millions of parts takes long.
         gc.disable()
         try:
             yield from pieces_of(batches)
