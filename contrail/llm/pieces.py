@@ -1,11 +1,11 @@
 """N-best segmentation of texts into the pieces of a SentencePiece vocabulary, and back.
 
-No piece crosses from a word to the next space, so the lattice of a text is a
-chain of small ones, one for each word with the spaces before it. In each, the
-forward Viterbi pass gives the best score up to every place. A backward A*
+No piece holds both letters and digits or marks, nor a character before a space,
+so the lattice of a text is a chain of small ones: runs of letters, runs of marks
+and single digits, each with the spaces before it. In each, the forward Viterbi pass gives the best score up to every place. A backward A*
 search from the end uses these scores as its estimate of what is left; as they
 are exact, it meets whole segmentations in order of score and visits no path in
-vain. The n best segmentations of a text differ from the best one in few words,
+vain. The n best segmentations of a text differ from the best one in few runs,
 which are found by their gaps.
 
 The vocabulary was built by merges, whose order is known but not their
@@ -28,9 +28,11 @@ from sentencepiece import SentencePieceProcessor
 
 from contrail.llm.rows import text_or_empty
 
-UNITS = re.compile(r" +[^ ]*|[^ ]+")
-#: Words whose segmentations a worker remembers.
-KNOWN = 300_000
+#: A text is cut between these runs, unless the vocabulary has a piece that spans such a cut.
+UNITS = re.compile(r" *[^\W\d_²³¹]+| *(?:[^\w ]|[_²³¹])+| *\d| +")
+WORDS = re.compile(r" +[^ ]*|[^ ]+")
+#: Runs whose segmentations a worker remembers.
+KNOWN = 600_000
 SPACE_MARK = "▁"
 
 
@@ -52,6 +54,7 @@ class PieceLattice:
                 self.bytes_of[i] = piece.replace(SPACE_MARK, " ").encode()
                 self.pieces[piece.replace(SPACE_MARK, " ")] = i, -math.log(i + 1)
         self.longest = max(map(len, self.pieces))
+        self.units = UNITS if all(len(UNITS.findall(p)) == 1 for p in self.pieces) else WORDS
         #: Every start of a piece, with (-1, 0) for those that are no piece themselves.
         self.starts = {p[:n]: (-1, 0.0) for p in self.pieces for n in range(1, len(p))} | self.pieces
         self.byte_score = -math.log(model.vocab_size())
@@ -138,17 +141,21 @@ class PieceLattice:
 
     def encode(self, text: str) -> list[tuple[float, bytes]]:
         """The n best (score, ids) of a text, best first; an empty text has one, without ids."""
-        units = UNITS.findall(" " + text) if text else []
+        units = self.units.findall(" " + text) if text else []
         if len(self.known) > KNOWN:
             self.known.clear()
         for unit in set(units).difference(self.known):
             self.known[unit] = self.viterbi(unit)
         chain = [self.known[u] for u in units]
         parts, top = [c[1] for c in chain], sum([c[0] for c in chain])
-        # the n best texts can only differ in the n - 1 words with the cheapest second choice
-        gaps = heapq.nsmallest(self.n_best - 1, zip([c[2] for c in chain], range(len(chain))))
+        # the n best texts can only differ in the n - 1 runs with the cheapest second choice
+        gaps = [c[2] for c in chain]
         ways: list[tuple[float, tuple]] = [(0.0, ())]
-        for _, i in gaps:
+        for _ in range(min(self.n_best - 1, len(gaps))):
+            i = gaps.index(min(gaps))
+            if gaps[i] == math.inf:
+                break
+            gaps[i] = math.inf
             choices = self.segment(units[i])
             ways = heapq.nsmallest(self.n_best, [
                 (loss + choices[0][0] - score, (*swaps, (i, ids)) if k else swaps)
