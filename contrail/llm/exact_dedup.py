@@ -84,7 +84,8 @@ def duplicate_groups(docs: DataFrame, digest_all: bool = False, filter_bits: int
             .mapInArrow(digest, f"{ROW} long, doc_id {kind}, chars int, digest binary").checkpoint())
     order = F.struct(-F.col("chars"), F.col("doc_id").isNull(), "doc_id", ROW)
     groups = (rows.filter("digest is not null").groupBy("digest")
-              .agg(F.count("*").alias("group_size"), F.min(order).alias("first")).filter("group_size > 1"))
+              .agg(F.count("*").alias("group_size"), F.min(order).alias("first")).filter("group_size > 1")
+              .checkpoint())  # on its own, so that Spark can split a large group of copies in the join
     return rows.join(groups, "digest", "left").select(
         ROW, "doc_id",
         F.when(F.col("first").isNull(), F.col("doc_id")).otherwise(F.col("first.doc_id")).alias("keep_id"),
