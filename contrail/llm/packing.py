@@ -15,6 +15,7 @@ import zlib
 from array import array
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -34,6 +35,8 @@ _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 PARTS = re.compile(rf" ?[^\W_]+| ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 #: Parts whose ids a worker remembers, and characters that it splits at a time.
 PARTS_KNOWN, CHUNK = 1_300_000, 1 << 20
+#: New parts that are encoded as the lines of one text.
+LINES = 200
 
 
 class PartTokenizer:
@@ -43,6 +46,30 @@ class PartTokenizer:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.parts: dict[str, bytes] = {}
+        self.line_end = self.tokenizer.encode("\n", add_special_tokens=False).ids
+
+    def _learn(self, new: list[str]) -> None:
+        """Remember the ids of new parts.
+
+        Most are asked for as lines of few texts, which costs less than a text
+        each; those of white space would merge with a line's end.
+        """
+        single = [p for p in new if p.isspace()]
+        words = [p for p in new if not p.isspace()]
+        groups = [words[at:at + LINES] for at in range(0, len(words), LINES)]
+        for group, found in zip(groups, self.tokenizer.encode_batch_fast(
+                ["\n".join(g) for g in groups], add_special_tokens=False)):
+            ids = np.array(found.ids, "<u4")
+            ends = [*(4 * np.flatnonzero(ids == self.line_end[0])).tolist(), 4 * len(ids)]
+            if len(self.line_end) > 1 or len(ends) != len(group):  # not a vocabulary that keeps lines apart
+                single += group
+                continue
+            ids, start = ids.tobytes(), 0
+            for part, end in zip(group, ends):
+                self.parts[part] = ids[start:end]
+                start = end + 4
+        for part, found in zip(single, self.tokenizer.encode_batch_fast(single, add_special_tokens=False)):
+            self.parts[part] = array("I", found.ids).tobytes()
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of whole texts."""
@@ -51,8 +78,7 @@ class PartTokenizer:
         if len(self.parts) + len(new) > PARTS_KNOWN:
             self.parts.clear()
             new = list(set().union(*split))
-        for part, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.parts[part] = array("I", found.ids).tobytes()
+        self._learn(new)
         return [b"".join(map(self.parts.__getitem__, p)) for p in split]
 
 
