@@ -21,6 +21,7 @@ import re
 from array import array
 from collections.abc import Iterator
 
+import ahocorasick
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -55,8 +56,12 @@ class PieceLattice:
                 self.pieces[piece.replace(SPACE_MARK, " ")] = i, -math.log(i + 1)
         self.longest = max(map(len, self.pieces))
         self.units = UNITS if all(len(UNITS.findall(p)) == 1 for p in self.pieces) else WORDS
-        #: Every start of a piece, with (-1, 0) for those that are no piece themselves.
-        self.starts = {p[:n]: (-1, 0.0) for p in self.pieces for n in range(1, len(p))} | self.pieces
+        #: Finds all pieces in a word, by end and then the longest first.
+        self.finder = ahocorasick.Automaton()
+        for piece, (i, score) in self.pieces.items():
+            self.finder.add_word(piece, (len(piece), i, score))
+        self.finder.make_automaton()
+        self.characters = {p for p in self.pieces if len(p) == 1}
         self.byte_score = -math.log(model.vocab_size())
         self.known: dict[str, tuple[float, bytes, float]] = {}
 
@@ -74,69 +79,60 @@ class PieceLattice:
         return out
 
     def viterbi(self, unit: str) -> tuple[float, bytes, float]:
-        """Best score and ids of a word, and what its second best segmentation would cost more.
-
-        The second best leaves the best path somewhere, so its cost is the least
-        over all pieces off that path, each with the best way to it and from it.
-        """
-        length, get = len(unit), self.starts.get
-        best, back = [0.0] + [-math.inf] * length, [(0, 0)] * (length + 1)
-        edges = []
-        for start in range(length):
-            so_far = best[start]
-            for end in range(start + 1, length + 1):
-                found = get(unit[start:end])
-                if found is None:  # no piece begins like this
-                    break
-                piece, score = found
-                if piece >= 0:
-                    edges.append((start, end, score))
-                    if so_far + score > best[end]:
-                        best[end], back[end] = so_far + score, (start, piece)
-            if unit[start] not in self.pieces:
-                score = self.byte_score * len(unit[start].encode())
-                edges.append((start, start + 1, score))
-                if so_far + score > best[start + 1]:
-                    best[start + 1], back[start + 1] = so_far + score, (start, -1)
-        after, other = [-math.inf] * length + [0.0], -math.inf
-        for start, end, score in reversed(edges):
-            rest = score + after[end]
-            if rest > after[start]:
-                after[start] = rest
-        on_path, ids, place = {}, [], length
+        """Best score and ids of a word, and what its second best segmentation would cost more."""
+        if not self.characters.issuperset(unit):  # some characters become bytes
+            (score, _, ids), *others = self.segment(unit, 2)
+            return score, ids, others[0][1] if others else math.inf
+        # For every place, the two best scores up to it and the last piece of the best way.
+        best, second, last = [0.0], [-math.inf], [(0, 0)]
+        top = other = -math.inf
+        choice = last[0]
+        for _, found in self.finder.iter(unit):
+            length, _, score = found
+            total = best[-length] + score
+            if total > top:
+                other = max(top, second[-length] + score)
+                top, choice = total, found
+            elif total > other:
+                other = total
+            if length == 1:  # the last piece that ends here
+                best.append(top)
+                second.append(other)
+                last.append(choice)
+                top = other = -math.inf
+        ids, place = [], len(unit)
         while place:
-            start, piece = back[place]
-            ids += (piece,) if piece >= 0 else [self.byte_ids[b] for b in reversed(unit[start].encode())]
-            on_path[place] = start
-            place = start
-        for start, end, score in edges:
-            through = best[start] + score + after[end]
-            if through > other and on_path.get(end) != start:
-                other = through
+            ids.append(last[place][1])
+            place -= last[place][0]
         ids.reverse()
-        return best[-1], array("I", ids).tobytes(), best[-1] - other
+        return best[-1], array("I", ids).tobytes(), best[-1] - second[-1]
+
+    def segment(self, unit: str, n_best: int) -> list[tuple[float, float, bytes]]:
+        """The n best (score, loss against the best, ids as little-endian 32-bit bytes) of one word, by A* from its end.
 
-    def segment(self, unit: str) -> list[tuple[float, bytes]]:
-        """The n best (score, ids as little-endian 32-bit bytes) of one word, by A* from its end."""
+        The queue is in order of loss, which stays exactly the same along the
+        best way on; of equal losses the latest goes first, so a long word with
+        very many equal segmentations is still walked straight to its start.
+        """
         into: list[list] = [[] for _ in range(len(unit) + 1)]
         best = [0.0] + [-math.inf] * len(unit)
         for start, end, score, ids in self.edges(unit):
             into[end].append((start, score, ids))
             best[end] = max(best[end], best[start] + score)
-        queue: list = [(-best[-1], 0, len(unit), 0.0, None)]
+        queue: list = [(0.0, 0, len(unit), None)]
         found, made = [], 0
-        while queue and len(found) < self.n_best:
-            total, _, place, tail, path = heapq.heappop(queue)
+        while queue and len(found) < n_best:
+            loss, _, place, path = heapq.heappop(queue)
             if not place:
                 ids = array("I")
                 while path:
                     ids.extend(path[0])
                     path = path[1]
-                found.append((-total, ids.tobytes()))
+                found.append((best[-1] - loss, loss, ids.tobytes()))
                 continue
             for start, score, ids in into[place]:
-                made += 1
-                heapq.heappush(queue, (-(best[start] + score + tail), made, start, score + tail, (ids, path)))
+                made -= 1
+                heapq.heappush(queue, (loss + (best[place] - (best[start] + score)), made, start, (ids, path)))
         return found
 
     def encode(self, text: str) -> list[tuple[float, bytes]]:
@@ -146,20 +142,21 @@ class PieceLattice:
             self.known.clear()
         for unit in set(units).difference(self.known):
             self.known[unit] = self.viterbi(unit)
-        chain = [self.known[u] for u in units]
-        parts, top = [c[1] for c in chain], sum([c[0] for c in chain])
+        if not units:
+            return [(0.0, b"")]
+        scores, parts, gaps = map(list, zip(*map(self.known.__getitem__, units)))
+        top = sum(scores)
         # the n best texts can only differ in the n - 1 runs with the cheapest second choice
-        gaps = [c[2] for c in chain]
         ways: list[tuple[float, tuple]] = [(0.0, ())]
         for _ in range(min(self.n_best - 1, len(gaps))):
             i = gaps.index(min(gaps))
             if gaps[i] == math.inf:
                 break
             gaps[i] = math.inf
-            choices = self.segment(units[i])
+            choices = self.segment(units[i], self.n_best)
             ways = heapq.nsmallest(self.n_best, [
-                (loss + choices[0][0] - score, (*swaps, (i, ids)) if k else swaps)
-                for loss, swaps in ways for k, (score, ids) in enumerate(choices)])
+                (loss + more, (*swaps, (i, ids)) if k else swaps)
+                for loss, swaps in ways for k, (_, more, ids) in enumerate(choices)])
         out = []
         for loss, swaps in ways:
             changed = parts

@@ -266,6 +266,8 @@ def test_segmentations_match_enumeration_and_restore_texts(spark, docs):
         found = lattice.encode(text)
         assert [s for s, _ in found] == pytest.approx(every(" " + text))
         assert all(lattice.decode(ids) == text for _, ids in found)
+    tied = "a" * 20_000 + "中" * 2_000  # made up: very many equal segmentations
+    assert [lattice.decode(ids) for _, ids in lattice.encode(tied)] == [tied] * 3
     assert all(x.round_trip for x in pieces.summarise_segmentations(docs, path).collect())
 
 
