@@ -155,7 +155,8 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE_WORDS) -> DataFrame:
     roots = connected(links.distinct()).withColumnRenamed("node", "print")
     placed = rows.join(roots, "print", "left").withColumn("root", F.coalesce("root", "print"))
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", ROW)).alias("first")
-    return placed.join(placed.groupBy("root").agg(first), "root").select(
+    groups = placed.groupBy("root").agg(first).checkpoint()  # on its own, so that Spark can split a large group in the join
+    return placed.join(groups, "root").select(
         ROW, "doc_id", F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"),
         F.col("first.doc_id").alias("component_id"), (F.col(f"first.{ROW}") == F.col(ROW)).alias("kept"))
 
