@@ -20,7 +20,7 @@ from pyspark.ml.clustering import LDA, BisectingKMeans, GaussianMixture, KMeans,
 from pyspark.ml.evaluation import (
     BinaryClassificationEvaluator, MulticlassClassificationEvaluator, RegressionEvaluator)
 from pyspark.ml.feature import (
-    PCA, BucketedRandomProjectionLSH, CountVectorizer, CountVectorizerModel, HashingTF, MinHashLSH,
+    PCA, BucketedRandomProjectionLSH, CountVectorizer, CountVectorizerModel, HashingTF,
     OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler)
 from pyspark.ml.fpm import FPGrowth
 from pyspark.ml.functions import vector_to_array
@@ -554,22 +554,27 @@ def jaccard_pairs(sets: DataFrame, key: Sequence[str], threshold: float = 0.6, t
                   seed: int = 1) -> DataFrame:
     """Approximate pairs of distinct sets with Jaccard distance below ``threshold`` (min-hash LSH).
 
-    Candidates come from the LSH join; the distance is then recomputed
-    exactly from the two sets.
+    Candidates share at least one of ``tables`` min-hashes, which are taken
+    over hashes of the words themselves, so no vocabulary is built and every
+    word counts. The distance is then computed exactly from the two sets.
     """
-    nonempty = sets.filter(F.size("set") > 0)
-    cv = CountVectorizer(inputCol="set", outputCol="features", binary=True, minDF=1.0,
-                         vocabSize=1 << 24).fit(nonempty)
-    vec = cv.transform(nonempty)
-    model = MinHashLSH(inputCol="features", outputCol="hashes", numHashTables=tables, seed=seed).fit(vec)
-    pairs = model.approxSimilarityJoin(vec, vec, threshold, distCol="_approx")
-    a = F.struct(*[F.col(f"datasetA.{c}") for c in key])
-    b = F.struct(*[F.col(f"datasetB.{c}") for c in key])
-    sa, sb = F.col("datasetA.set"), F.col("datasetB.set")
+    def least_hash(table: int):
+        return F.array_min(F.transform("set", lambda word: F.xxhash64(F.lit(seed), F.lit(table), word)))
+
+    hashes = F.array(*map(least_hash, range(tables)))
+    banded = (sets.filter(F.size("set") > 0)
+                  .select(F.struct(*key).alias("k"), "set", hashes.alias("h"))
+                  .select("*", F.posexplode("h").alias("band", "hash")))
+    a, b = banded.alias("a"), banded.alias("b")
+    sa, sb = F.col("a.set"), F.col("b.set")
+    # A pair counts in the first band that it shares. Sets of too different sizes cannot be close.
+    earlier = F.array_position(F.zip_with("a.h", "b.h", lambda x, y: x == y), True) <= F.col("a.band")
+    near = 1 - F.least(F.size(sa), F.size(sb)) / F.greatest(F.size(sa), F.size(sb)) < threshold
+    pairs = a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.hash") == F.col("b.hash"))
+                   & (F.col("a.k") < F.col("b.k")) & near & ~earlier)
     exact = 1 - F.size(F.array_intersect(sa, sb)) / F.size(F.array_union(sa, sb))
-    return (pairs.filter(a < b)
-                 .select(*[F.col(f"datasetA.{c}").alias(f"a_{c}") for c in key],
-                         *[F.col(f"datasetB.{c}").alias(f"b_{c}") for c in key],
+    return (pairs.select(*[F.col(f"a.k.{c}").alias(f"a_{c}") for c in key],
+                         *[F.col(f"b.k.{c}").alias(f"b_{c}") for c in key],
                          exact.alias("distance"))
                  .filter(F.col("distance") < threshold))
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from conftest import data_dir
 from contrail.functions.text import whitespace_tokens
+from contrail.operators.models import jaccard_pairs
 from contrail.plans import ml, streams
 from contrail.sources.tables import read_table
 
@@ -55,6 +56,22 @@ def test_similar_plots_recall(spark):
     assert all(math.isclose(got[k], true[k], rel_tol=1e-9) for k in got)
 
 
+def test_set_pairs_need_no_vocabulary(spark):
+    """Nothing is gathered from the words before the pairs themselves are asked for."""
+    words = [[f"w{i}" for i in range(20)], [f"w{i}" for i in range(1, 21)], ["rare"], ["rare"], ["alone"], []]
+    sets = spark.createDataFrame(list(enumerate(words)), "id int, set array<string>")
+    context = spark.sparkContext
+    context.setJobGroup("set pairs", "set pairs")
+    try:
+        pairs = jaccard_pairs(sets, ["id"])
+        assert not context.statusTracker().getJobIdsForGroup("set pairs")
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    got = {(r.a_id, r.b_id): r.distance for r in pairs.collect()}
+    assert pairs.count() == len(got) == 2
+    assert got[2, 3] == 0 and math.isclose(got[0, 1], 1 - 19 / 21)
+
+
 def test_frequent_brand_sets_brute_force(spark):
     base = data_dir(SMALL)
     li = read_table(spark, base, "lineitem").select("l_orderkey", "l_partkey").toPandas()
