@@ -320,25 +320,26 @@ def exclude_listed_words(spark: SparkSession, base_dir: str,
 
 # ------------------------------------------------------------ learners --
 
-def streaming_kmeans(spark: SparkSession, base_dir: str, k: int = 4) -> DataFrame:
+def streaming_kmeans(spark: SparkSession, base_dir: str, k: int = 4, dim: int = 64,
+                     out: str | None = None) -> DataFrame:
     """Update k-means centres from the embedding stream and label the vectors with the result.
 
     The training stream is the embeddings table; the second, labelled stream
-    is the same table read again and assigned to the final centres.
+    is the same table read again and assigned to the final centres. Rows whose
+    vector is missing or has not ``dim`` numbers are written to a quarantine
+    table beside the labelled one.
     """
     from contrail.streaming import learn
+    from contrail.streaming.sinks import run_available
 
-    out = job_dir(spark, "streaming_kmeans")
-    dim = len(read_table(spark, base_dir, "embeddings").filter(F.col("embedding").isNotNull())
-              .select("embedding").first()[0])
-    train = read_stream_table(spark, base_dir, "embeddings").filter(
-        F.col("embedding").isNotNull() & (F.size("embedding") == dim))
-    learn.streaming_kmeans(train, "embedding", k, dim, f"{out}/models", f"{out}/_checkpoint")
+    out = out or job_dir(spark, "streaming_kmeans")
+    fits = F.coalesce(F.size("embedding") == dim, F.lit(False))
+    vectors = read_stream_table(spark, base_dir, "embeddings")
+    run_available(vectors.filter(~fits).writeStream.format("parquet").option("path", f"{out}/quarantine"),
+                  f"{out}/_checkpoint_quarantine")
+    learn.streaming_kmeans(vectors.filter(fits), "embedding", k, dim, f"{out}/models", f"{out}/_checkpoint")
     centres = learn.latest_state(spark, f"{out}/models")["centres"]
-    test = read_stream_table(spark, base_dir, "embeddings").filter(
-        F.col("embedding").isNotNull() & (F.size("embedding") == dim))
-    labelled = learn.label_with_centres(test, "embedding", centres).select("vec_id", "label", "cluster")
-    from contrail.streaming.sinks import run_available
+    labelled = learn.label_with_centres(vectors.filter(fits), "embedding", centres).select("vec_id", "label", "cluster")
     run_available(labelled.writeStream.format("parquet").option("path", f"{out}/labelled"),
                   f"{out}/_checkpoint_label")
     return spark.read.parquet(f"{out}/labelled")

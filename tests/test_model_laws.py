@@ -151,3 +151,14 @@ def test_streaming_kmeans_labels_every_vector(spark):
     out = streams.streaming_kmeans(spark, base, k=4)
     assert out.count() == read_table(spark, base, "embeddings").filter("embedding IS NOT NULL").count()
     assert set(r.cluster for r in out.select("cluster").distinct().collect()) <= {0, 1, 2, 3}
+
+
+def test_streaming_kmeans_keeps_vectors_of_other_lengths(spark, tmp_path):
+    """The first vector is a stray one; it decides nothing and is written out with the others."""
+    vectors = [[1.0] * 3, *[[float(i), 0.0] for i in range(6)], None, []]
+    rows = spark.createDataFrame([(i, v, 0) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>, label int")
+    rows.coalesce(1).write.parquet(f"{tmp_path}/embeddings.parquet")
+    out = streams.streaming_kmeans(spark, str(tmp_path), k=2, dim=2, out=f"{tmp_path}/out")
+    assert {r.vec_id for r in out.collect()} == set(range(1, 7))
+    rejected = spark.read.parquet(f"{tmp_path}/out/quarantine").collect()
+    assert {r.vec_id: r.embedding for r in rejected} == {0: [1.0] * 3, 7: None, 8: []}
