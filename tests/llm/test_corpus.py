@@ -217,6 +217,15 @@ def test_text_probabilities(docs):
     assert sum(r.score for r in got) > sum(r.base_score for r in got)
 
 
+def test_the_whole_word_before_counts(spark):
+    """Made up: 'tan' and 'ron' end alike, but other words follow them."""
+    pairs = ["tan left", "ron right"] * 40
+    asked = ["tan left", "ron left", "ron right", "tan right"]
+    rows = spark.createDataFrame(list(enumerate(pairs + asked)), "doc_id long, text string")
+    got = {r.doc_id: r.score for r in language_model.score_texts(rows, "doc_id >= 80").collect()}
+    assert got[80] > got[81] + 1 and got[82] > got[83] + 1
+
+
 def test_word_probabilities_sum_to_one():
     """Over all words of a context and the unseen ones."""
     keys = np.sort(np.array([w << 5 | u for w in range(1, 40) for u in (0, 1)], np.uint64))
