@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from contrail.llm import (exact_dedup, language_id, language_model, packing, pieces, quality_classifier,
-                          quality_rules, simhash_dedup, suffix_dedup, url_rules)
+from contrail.llm import (decontamination, exact_dedup, filter_audit, language_id, language_model, packing, pieces,
+                          quality_classifier, quality_rules, simhash_dedup, suffix_dedup, url_rules)
 from contrail.llm.rows import ROW, number_rows
 
 #: The example lists of the pages table: a host and the start of a path.
@@ -66,3 +66,13 @@ def piece_segmentations(spark: SparkSession, base: str) -> DataFrame:
 def text_probabilities(spark: SparkSession, base: str) -> DataFrame:
     """Log probability of every document under the word model and under plain word counts."""
     return language_model.score_texts(_table(spark, base, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, base: str) -> DataFrame:
+    """How much of every document stands in benchmark items, and in which."""
+    return decontamination.summarise_contamination(_table(spark, base, "documents"), _table(spark, base, "benchmark"))
+
+
+def filter_orders(spark: SparkSession, base: str) -> DataFrame:
+    """What each text filter removes at every step of every order, by language."""
+    return filter_audit.audit_filters(_table(spark, base, "documents"), _table(spark, base, "labels"))
