@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from contrail.operators.relational import count_by_lookup, parse_json_column
 from contrail.session import job_dir
-from contrail.sources import ontime_lines, weather
+from contrail.sources import archive_loads, ontime_lines, weather
 from contrail.sources.tables import read_table
 
 
@@ -52,6 +52,27 @@ def ingest_ontime_archives(spark: SparkSession, base_dir: str) -> DataFrame:
     return ontime_lines.ingest(lines, job_dir(spark, "ingest_ontime_archives"))
 
 
+REFRESH_ROUTE_DELAYS_SQL = f"""
+WITH t AS ({INGEST_ONTIME_ARCHIVES_SQL})
+SELECT origin, dest, CAST(count(*) AS BIGINT) AS flights, sum(arr_delay) AS delay_sum,
+       sum(arr_delay) / count(*) AS mean_arr_delay, max(flight_date) AS latest_flight
+FROM t WHERE NOT cancelled AND NOT diverted AND dep_delay IS NOT NULL AND arr_delay IS NOT NULL
+GROUP BY origin, dest
+"""
+
+
+def refresh_route_delays(spark: SparkSession, base_dir: str, out: str | None = None, loads: int = 2) -> DataFrame:
+    """Route delays kept current while archives arrive; returns the table after the last load.
+
+    The archives of the line table that ``out`` has not loaded yet are dealt over ``loads`` runs.
+    """
+    lines, out = read_table(spark, base_dir, "ontime_lines"), out or job_dir(spark, "refresh_route_delays")
+    for run in range(loads):
+        arrived = lines.filter(F.pmod(F.xxhash64("archive"), F.lit(loads)) == run)
+        archive_loads.load_archives(archive_loads.not_loaded(arrived, out), out)
+    return archive_loads.route_delays(spark, out)
+
+
 WEATHER_MAX_TEMPERATURE_SQL = r"""
 SELECT CAST(substr(line, 16, 4) AS INTEGER) AS year,
        max(CAST(substr(line, 88, 5) AS INTEGER)) AS max_temperature

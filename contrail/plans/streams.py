@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from contrail.session import job_dir
 from contrail.sources.tables import publish_version, read_stream_table, read_table
 from contrail.streaming import feed as sf
+from contrail.streaming import health, trips
 from contrail.streaming import text as st
 from contrail.streaming.sinks import latest_snapshot, serving_view
 
@@ -127,6 +128,19 @@ UNION ALL
 SELECT 'second', CAST(flight_date - 2 AS DATE), origin, carrier, flight_num, origin, dest, delay FROM l
 """
 
+STREAM_BEST_ITINERARIES_SQL = FEED_SQL + """,
+l AS (SELECT flight_date, origin, dest, carrier, flight_num, crs_dep_time, coalesce(arr_delay, 0.0) AS arr
+      FROM p WHERE NOT cancelled)
+SELECT a.flight_date, a.origin, a.dest AS hub, b.dest, a.carrier AS first_carrier,
+       a.flight_num AS first_flight_num, b.carrier AS second_carrier, b.flight_num AS second_flight_num,
+       a.arr + b.arr AS delay
+FROM l a JOIN l b ON a.dest = b.origin AND b.flight_date = a.flight_date + 2
+WHERE a.crs_dep_time < 1200 AND b.crs_dep_time > 1200
+QUALIFY row_number() OVER (
+  PARTITION BY a.flight_date, a.origin, a.dest, b.dest
+  ORDER BY a.arr + b.arr, a.carrier, a.flight_num, a.crs_dep_time, b.carrier, b.flight_num, b.crs_dep_time) = 1
+"""
+
 FEED_HOURLY_TOP_DELAYS_SQL = FEED_SQL + """,
 g AS (SELECT date_trunc('hour', arrival_ts) AS hour, airline_id, avg(arr_delay) AS mean_arr_delay,
              CAST(count(*) AS BIGINT) AS flights
@@ -136,6 +150,18 @@ SELECT hour, CAST(row_number() OVER (PARTITION BY hour ORDER BY mean_arr_delay D
 FROM g QUALIFY rank <= 10
 """
 
+FEED_HEALTH_SQL = FEED_SQL + """,
+r AS (
+  SELECT m.topic, m.arrival_ts, p.topic IS NOT NULL AS valid,
+         row_number() OVER (PARTITION BY m.topic, m.value, p.topic IS NOT NULL
+                            ORDER BY m.arrival_ts, m."partition", m."offset") > 1 AS again
+  FROM flight_feed m LEFT JOIN p ON m.topic = p.topic AND m."partition" = p."partition" AND m."offset" = p."offset")
+SELECT topic, date_trunc('hour', CAST(arrival_ts AS TIMESTAMP)) AS hour, CAST(count(*) AS BIGINT) AS messages,
+       CAST(count(*) FILTER (NOT valid) AS BIGINT) AS invalid,
+       CAST(count(*) FILTER (valid AND again) AS BIGINT) AS redelivered
+FROM r GROUP BY 1, 2
+"""
+
 WINDOWED_ORIGIN_COUNTS_SQL = FEED_SQL + """,
 w AS (SELECT origin, time_bucket(INTERVAL 5 MINUTE, arrival_ts) AS s FROM p)
 SELECT window_start, window_start + INTERVAL 10 MINUTE AS window_end, origin,
@@ -185,8 +211,12 @@ WHERE word NOT IN ('a', 'b', 'c') GROUP BY word
 # where it stopped and reads only new files. Without one, it starts afresh in a folder of its own.
 
 
+#: Files of a backlog that one micro-batch takes.
+BATCH_FILES = 256
+
+
 def _feed(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_stream_table(spark, base_dir, "flight_feed")
+    return read_stream_table(spark, base_dir, "flight_feed", BATCH_FILES)
 
 
 def _flights(spark: SparkSession, base_dir: str, topic: str | None = None) -> DataFrame:
@@ -259,6 +289,13 @@ def stream_connections(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/pairs")
 
 
+def stream_best_itineraries(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
+    """For every day and X-Y-Z trip the two flights with the least arrival delay, kept current by the feed."""
+    out = out or job_dir(spark, "stream_best_itineraries")
+    trips.best_trips(_flights(spark, base_dir), f"{out}/trips", f"{out}/_checkpoint")
+    return serving_view(spark, f"{out}/trips", trips.TRIP)
+
+
 def stage_feed_legs(spark: SparkSession, base_dir: str) -> DataFrame:
     """First and second legs staged into two tables; returns both tables' rows."""
     out = job_dir(spark, "stage_feed_legs")
@@ -276,6 +313,13 @@ def feed_hourly_top_delays(spark: SparkSession, base_dir: str) -> DataFrame:
     return sf.hourly_top_delays(fl, k=10)
 
 
+def feed_health(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
+    """Per topic and hour: messages, those that could not be read, and those delivered before."""
+    out = out or job_dir(spark, "feed_health")
+    health.record_deliveries(_feed(spark, base_dir), out, f"{out}/_checkpoint")
+    return health.hourly_report(spark, out)
+
+
 def windowed_origin_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Messages per origin in ten-minute windows sliding by five minutes of arrival time."""
     out = job_dir(spark, "windowed_origin_counts")

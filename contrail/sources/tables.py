@@ -42,21 +42,27 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return _file_status(spark, path) is not None
 
 
+def numbered_folders(spark: SparkSession, root: str, name: str, complete: bool = True) -> list[int]:
+    """Numbers N of the folders ``<root>/<name>=N`` in order; by default only of those written to the end."""
+    folders = spark._jvm.org.apache.hadoop.fs.Path(f"{root}/{name}=*" + ("/_SUCCESS" if complete else ""))
+    found = folders.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(folders) or []
+    paths = [f.getPath().getParent() if complete else f.getPath() for f in found]
+    return sorted(int(p.getName().split("=")[1]) for p in paths)
+
+
 def newest_version(spark: SparkSession, root: str) -> int | None:
     """Number of the newest complete version of a published table, or None before the first."""
-    marks = spark._jvm.org.apache.hadoop.fs.Path(f"{root}/version=*/_SUCCESS")
-    found = marks.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marks) or []
-    return max((int(f.getPath().getParent().getName().split("=")[1]) for f in found), default=None)
+    return max(numbered_folders(spark, root, "version"), default=None)
 
 
 def publish_version(df: DataFrame, root: str, keys: Sequence[str]) -> DataFrame:
     """Replace the table published below ``root``: write the next version and return it.
 
     Earlier versions stay until someone removes them, so jobs that still read one are not cut off.
+    A version left half written by a job that died is passed over, by readers and by the next number.
     """
     spark = df.sparkSession
-    last = newest_version(spark, root)
-    path = f"{root}/version={0 if last is None else last + 1}"
+    path = f"{root}/version={max(numbered_folders(spark, root, 'version', complete=False), default=-1) + 1}"
     publish_table(df, path, keys)
     return spark.read.parquet(path).select(*df.columns)
 

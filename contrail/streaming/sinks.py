@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from contrail.sources.tables import numbered_folders
+
 BatchFn = Callable[[DataFrame, int], None]
 
 
@@ -30,9 +32,9 @@ def snapshot_sink(root: str, transform: Callable[[DataFrame], DataFrame] | None
 
 
 def update_log_sink(root: str, transform: Callable[[DataFrame], DataFrame] | None = None) -> BatchFn:
-    """Append the rows a batch changed as a new epoch; empty batches write nothing."""
+    """Append the rows a batch changed as a new epoch; after the first, empty batches write nothing."""
     def write(batch: DataFrame, epoch: int) -> None:
-        if batch.isEmpty():
+        if epoch and batch.isEmpty():
             return
         out = transform(batch) if transform else batch
         out.write.mode("overwrite").parquet(epoch_path(root, epoch))
@@ -46,12 +48,37 @@ def latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
     return t.filter(F.col("epoch") == newest).drop("epoch")
 
 
+def read_log(spark: SparkSession, root: str) -> DataFrame:
+    """All rows of a log that still count, with their ``epoch``: the last merged snapshot and what came after it."""
+    log, merged = spark.read.parquet(root), numbered_folders(spark, f"{root}/_merged", "through")
+    if not merged:
+        return log
+    last = merged[-1]
+    snapshot = spark.read.parquet(f"{root}/_merged/through={last}").withColumn("epoch", F.lit(last).cast(log.schema["epoch"].dataType))
+    return snapshot.unionByName(log.filter(F.col("epoch") > last))
+
+
+def merge_log(spark: SparkSession, root: str, merge: Callable[[DataFrame], DataFrame], most_epochs: int = 50) -> None:
+    """Write ``merge`` of the whole log as a snapshot once ``most_epochs`` batches came since the last one.
+
+    Readers then skip the older epochs, which whoever owns the folder may remove.
+    """
+    epochs = numbered_folders(spark, root, "epoch")
+    last = max(numbered_folders(spark, f"{root}/_merged", "through"), default=-1)
+    if len([e for e in epochs if e > last]) >= most_epochs:
+        merge(read_log(spark, root)).drop("epoch").write.mode("overwrite").parquet(f"{root}/_merged/through={epochs[-1]}")
+
+
+def newest_rows(log: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The newest row per key of an update log."""
+    w = Window.partitionBy(*keys).orderBy(F.desc("epoch"))
+    return log.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1).drop("_r", "epoch")
+
+
 def serving_view(spark: SparkSession, root: str, keys: Sequence[str]) -> DataFrame:
     """The newest row per key of an update log (the serving table's current contents)."""
-    t = spark.read.parquet(root)
-    w = Window.partitionBy(*keys).orderBy(F.desc("epoch"))
-    return (t.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1)
-             .drop("_r", "epoch"))
+    merge_log(spark, root, lambda log: newest_rows(log, keys))
+    return newest_rows(read_log(spark, root), keys)
 
 
 def run_available(writer: DataStreamWriter, checkpoint: str, name: str | None = None) -> None:
