@@ -6,11 +6,14 @@ from pyspark.ml.feature import Word2Vec
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from contrail.functions.text import whitespace_tokens
 from contrail.operators import features as feat
 from contrail.operators import models as mdl
 from contrail.operators import stats
 from contrail.operators.flights import completed_flights
+from contrail.operators.resampling import draw_rows
 from contrail.operators.text import term_counts, vocabulary
+from contrail.operators.word_index import nearest_sets, publish_word_index
 from contrail.session import job_dir
 from contrail.sources.tables import read_table
 
@@ -194,14 +197,45 @@ def similar_airports(spark: SparkSession, base_dir: str) -> DataFrame:
     return pairs
 
 
+def _plot_sets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The different lower-cased words of every movie's plot; movies without any are left out."""
+    words = F.array_distinct(whitespace_tokens(F.lower(F.col("info.plot"))))
+    movies = read_table(spark, base_dir, "movies").dropDuplicates(["year", "title"])
+    return movies.select("year", "title", words.alias("set")).filter(F.size("set") > 0)
+
+
+PLOT_SEARCH_SQL = r"""
+WITH s AS (
+  SELECT year, title, list_distinct(regexp_extract_all(lower(info.plot), '[^ 	
+
+]+')) AS words
+  FROM movies WHERE info.plot IS NOT NULL),
+m AS (SELECT *, row_number() OVER (ORDER BY year, title) AS place FROM s WHERE len(words) > 0),
+d AS (
+  SELECT b.year, b.title, 1 - len(list_intersect(a.words, b.words))
+         / len(list_distinct(list_concat(a.words, b.words))) AS distance
+  FROM m a JOIN m b ON a.place = 1 AND b.place > 1)
+SELECT CAST(row_number() OVER (ORDER BY distance, year, title) AS INTEGER) AS rank, year, title, distance
+FROM d QUALIFY rank <= 2
+"""
+
+
+def plot_search(spark: SparkSession, base_dir: str, text: str | None = None, k: int = 2) -> DataFrame:
+    """The k movies whose plots share the most words with a text, by default the first movie's plot."""
+    sets = _plot_sets(spark, base_dir)
+    if text is None:
+        query = sets.orderBy("year", "title").limit(1)
+        words, sets = query.select(F.explode("set").alias("word")), sets.join(query.select("year", "title"), ["year", "title"], "left_anti")
+    else:
+        words = spark.createDataFrame([(text,)], "text string").select(
+            F.explode(whitespace_tokens(F.lower("text"))).alias("word"))
+    index = publish_word_index(sets, ["year", "title"], job_dir(spark, "plot_index"))
+    return nearest_sets(index, sets, words, ["year", "title"], k)
+
+
 def similar_plots(spark: SparkSession, base_dir: str) -> DataFrame:
     """Movie pairs whose plot word sets have Jaccard distance below 0.6."""
-    from contrail.functions.text import whitespace_tokens
-    movies = read_table(spark, base_dir, "movies").dropDuplicates(["year", "title"])
-    sets = (movies.filter(F.col("info.plot").isNotNull())
-                  .select("year", "title",
-                          F.array_distinct(whitespace_tokens(F.lower(F.col("info.plot")))).alias("set")))
-    return mdl.jaccard_pairs(sets, ["year", "title"], threshold=0.6, tables=5, seed=1)
+    return mdl.jaccard_pairs(_plot_sets(spark, base_dir), ["year", "title"], threshold=0.6, tables=5, seed=1)
 
 
 def airport_pca(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -321,6 +355,12 @@ def sample_flights(spark: SparkSession, base_dir: str) -> DataFrame:
     return fl.sample(withReplacement=False, fraction=0.1, seed=1)
 
 
+def resample_flights(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A tenth as many flights as there are, each drawn from all of them; a flight may be drawn again."""
+    return draw_rows(_ontime(spark, base_dir).select(
+        "flight_date", "carrier", "flight_num", "origin", "dest", "dep_delay", "arr_delay"))
+
+
 def stratified_flight_sample(spark: SparkSession, base_dir: str) -> DataFrame:
     """Half of the busiest carrier's flights and a tenth of every other carrier's."""
     fl = _ontime(spark, base_dir).select("unique_carrier", "flight_date", "flight_num", "origin",

@@ -55,12 +55,15 @@ def query(spark: SparkSession, sql: str, **tables: DataFrame) -> DataFrame:
 
 def write_table(df: DataFrame, name: str, partition_by: Sequence[str] = (),
                 bucket_by: Sequence[str] = (), buckets: int = 0, sort_by: Sequence[str] = (),
-                mode: str = "errorifexists") -> None:
+                mode: str = "errorifexists", path: str | None = None) -> None:
     """Save a catalog table, optionally partitioned, bucketed and sorted within buckets.
 
-    Bucketing by a join key lets later joins on that key skip the shuffle.
+    Bucketing by a join key lets later joins on that key skip the shuffle. The
+    files go to ``path``, or to the warehouse without one.
     """
     w = df.write.mode(mode).format("parquet")
+    if path:
+        w = w.option("path", path)
     if partition_by:
         w = w.partitionBy(*partition_by)
     if bucket_by:
