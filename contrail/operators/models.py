@@ -18,23 +18,23 @@ from pyspark.ml.classification import (
     NaiveBayes, RandomForestClassifier)
 from pyspark.ml.clustering import LDA, BisectingKMeans, GaussianMixture, KMeans, PowerIterationClustering
 from pyspark.ml.evaluation import (
-    BinaryClassificationEvaluator, MulticlassClassificationEvaluator, RegressionEvaluator)
+    BinaryClassificationEvaluator, MulticlassClassificationEvaluator)
 from pyspark.ml.feature import (
     PCA, BucketedRandomProjectionLSH, CountVectorizer, CountVectorizerModel, HashingTF,
     OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler)
 from pyspark.ml.fpm import FPGrowth
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.recommendation import ALS
 from pyspark.ml.regression import (
     AFTSurvivalRegression, GBTRegressor, GeneralizedLinearRegression, IsotonicRegression,
     LinearRegression)
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from contrail.functions.text import whitespace_tokens
+from contrail.operators.factors import best_unknown, factorise, number_ratings
 from contrail.operators.flights import completed_flights
-from contrail.operators.ranking import global_rank, top_k_per_group
+from contrail.operators.ranking import global_rank
 
 NUMERIC = ["dep_delay", "distance", "hour", "month", "day_of_week"]
 CATEGORICAL = ["carrier", "origin"]
@@ -42,13 +42,13 @@ CATEGORICAL = ["carrier", "origin"]
 
 # ------------------------------------------------------------- flight data ---
 
-def delay_examples(fl: DataFrame) -> DataFrame:
-    """Completed flights with the model columns: label (arr_del15), target (arr_delay), features."""
+def delay_examples(fl: DataFrame, *more: Column) -> DataFrame:
+    """Completed flights with the model columns: label (arr_del15), target (arr_delay), features, and ``more``."""
     return (completed_flights(fl)
             .select("flight_date", "carrier", "origin", "dep_delay", "distance", "month",
                     "day_of_week", "arr_delay", "arr_del15",
                     F.floor(F.col("crs_dep_time") / 100).cast("double").alias("hour"),
-                    (F.col("flight_date") < F.lit("2008-01-01").cast("date")).alias("_train")))
+                    (F.col("flight_date") < F.lit("2008-01-01").cast("date")).alias("_train"), *more))
 
 
 def split_by_year(examples: DataFrame, label: str = "arr_del15") -> tuple[DataFrame, DataFrame]:
@@ -74,16 +74,15 @@ def feature_stages(categorical: bool = True, standardise: bool = False) -> list:
 
 
 def _binary_metrics(pred: DataFrame, score: str, with_pr: bool = True) -> DataFrame:
-    """test_rows, auc_roc, [auc_pr,] accuracy of a scored binary test set."""
-    roc = BinaryClassificationEvaluator(labelCol="arr_del15", rawPredictionCol=score,
-                                        metricName="areaUnderROC").evaluate(pred)
-    cols = [F.count(F.lit(1)).alias("test_rows"), F.lit(roc).alias("auc_roc")]
-    if with_pr:
-        pr = BinaryClassificationEvaluator(labelCol="arr_del15", rawPredictionCol=score,
-                                           metricName="areaUnderPR").evaluate(pred)
-        cols.append(F.lit(pr).alias("auc_pr"))
-    cols.append(F.avg((F.col("prediction") == F.col("arr_del15")).cast("double")).alias("accuracy"))
-    return pred.agg(*cols)
+    """test_rows, auc_roc, [auc_pr,] accuracy of a binary test set, which is scored once for all of them."""
+    pred = pred.select("arr_del15", "prediction", score).persist()
+    areas = {"auc_roc": "areaUnderROC"} | ({"auc_pr": "areaUnderPR"} if with_pr else {})
+    values = [BinaryClassificationEvaluator(labelCol="arr_del15", rawPredictionCol=score, metricName=m).evaluate(pred)
+              for m in areas.values()]
+    rows, accuracy = pred.agg(F.count("*"), F.avg((F.col("prediction") == F.col("arr_del15")).cast("double"))).first()
+    pred.unpersist()
+    return pred.sparkSession.createDataFrame(
+        [(rows, *values, accuracy)], ", ".join(["test_rows long", *(f"{a} double" for a in areas), "accuracy double"]))
 
 
 def logistic_delay_classifier(fl: DataFrame, model_path: str | None = None,
@@ -154,11 +153,12 @@ def perceptron_delay_classifier(fl: DataFrame) -> DataFrame:
 
 
 def _regression_metrics(pred: DataFrame, metrics: Sequence[str]) -> DataFrame:
-    names = {"rmse": "rmse", "mse": "mse", "mae": "mae", "r2": "r2", "explained_variance": "var"}
-    vals = {m: RegressionEvaluator(labelCol="arr_delay", metricName=names[m]).evaluate(pred)
-            for m in metrics}
-    return pred.agg(F.count(F.lit(1)).alias("test_rows"),
-                    *[F.lit(v).alias(m) for m, v in vals.items()])
+    """test_rows and the named error metrics of a scored test set, in one aggregate."""
+    y, p = F.col("arr_delay"), F.col("prediction")
+    mse = F.avg((y - p) * (y - p))
+    columns = {"rmse": F.sqrt(mse), "mse": mse, "mae": F.avg(F.abs(y - p)), "r2": 1 - mse / F.var_pop(y),
+               "explained_variance": F.var_pop(p) + F.pow(F.avg(p) - F.avg(y), 2)}
+    return pred.agg(F.count("*").alias("test_rows"), *[columns[m].alias(m) for m in metrics])
 
 
 def linear_delay_regression(fl: DataFrame, coefficients_path: str | None = None) -> DataFrame:
@@ -482,44 +482,26 @@ def recommend(ratings: DataFrame, user: str, item: str, rating: str, k: int = 10
               iterations: int = 10, reg: float = 0.01, seed: int = 1) -> tuple[DataFrame, float]:
     """ALS recommendations: per user the k best items not yet rated; and held-out RMSE.
 
-    Keys are mapped to dense integer ids first (a distributed rank), so keys
-    of any size work. For a user who rated r items, the best k + r items
-    always contain the k best unrated ones; users are scored in two tiers by
-    r (split at its 99th percentile), each asking for k plus the tier's
-    largest r, so heavy raters do not lengthen everyone's candidate list.
+    Keys are mapped to dense integer ids first (a distributed rank), so keys of any size work.
     """
-    users = global_rank(ratings.select(user).distinct(), [F.asc(user)], rank_col="_u")
-    items = global_rank(ratings.select(item).distinct(), [F.asc(item)], rank_col="_i")
-    data = (ratings.join(users, user).join(items, item)
-                   .select("_u", "_i", F.col(rating).cast("float").alias("_r"), user, item))
-    als = ALS(rank=rank, maxIter=iterations, regParam=reg, seed=seed, userCol="_u", itemCol="_i",
-              ratingCol="_r", coldStartStrategy="drop")
+    data, users, items = number_ratings(ratings, user, item, rating)
     fit_part, held = data.randomSplit([0.8, 0.2], seed=seed)
-    held_pred = als.fit(fit_part).transform(held)
-    rmse = RegressionEvaluator(labelCol="_r", metricName="rmse").evaluate(held_pred) \
-        if not held_pred.isEmpty() else float("nan")
-    model = als.fit(data)
-    # Scoring the k + r best items of a user who rated r items always contains the k best
-    # unrated ones. Users are split at the 99th percentile of r so that a few heavy raters do
-    # not lengthen every other user's candidate list; each tier asks for k + its own maximum.
-    rated = data.groupBy("_u").agg(F.count(F.lit(1)).alias("_r")).persist()
-    cut = rated.approxQuantile("_r", [0.99], 0.001)[0]
-    recs = None
-    for tier in (rated.filter(F.col("_r") <= cut), rated.filter(F.col("_r") > cut)):
-        most = tier.agg(F.max("_r")).first()[0]
-        if most is None:
-            continue
-        part = (model.recommendForUserSubset(tier.select("_u"), k + int(most))
-                     .select("_u", F.explode("recommendations").alias("r"))
-                     .select("_u", F.col("r._i").alias("_i"),
-                             F.col("r.rating").cast("double").alias("score")))
-        recs = part if recs is None else recs.unionByName(part)
-    rated.unpersist()
-    unrated = recs.join(data.select("_u", "_i"), ["_u", "_i"], "left_anti")
-    top = top_k_per_group(unrated, ["_u"], [F.desc("score"), F.asc("_i")], k)
-    out = (top.join(users, "_u").join(items, "_i")
+    held_pred = factorise(fit_part, rank, iterations, reg, seed).transform(held)
+    rmse = held_pred.agg(F.sqrt(F.avg(F.pow(F.col("_r") - F.col("prediction"), 2)))).first()[0]
+    model = factorise(data, rank, iterations, reg, seed)
+    top = best_unknown(model.userFactors, model.itemFactors, data.select(F.col("_u").alias("row"), F.col("_i").alias("column")), k)
+    out = (top.join(users, F.col("row") == F.col("_u")).join(items, F.col("column") == F.col("_i"))
               .select(F.col(user), "rank", F.col(item), "score"))
-    return out, rmse
+    return out, float("nan") if rmse is None else rmse
+
+
+def best_users(ratings: DataFrame, user: str, item: str, rating: str, k: int = 10) -> DataFrame:
+    """Per item the k users most likely to want it among those who have not rated it: item, rank, user, score."""
+    data, users, items = number_ratings(ratings, user, item, rating)
+    model = factorise(data)
+    top = best_unknown(model.itemFactors, model.userFactors, data.select(F.col("_i").alias("row"), F.col("_u").alias("column")), k)
+    return (top.join(items, F.col("row") == F.col("_i")).join(users, F.col("column") == F.col("_u"))
+               .select(F.col(item), "rank", F.col(user), "score"))
 
 
 def frequent_sets(baskets: DataFrame, min_support: float, min_confidence: float,

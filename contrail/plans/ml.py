@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.functions.text import whitespace_tokens
+from contrail.operators import delay_models
 from contrail.operators import features as feat
 from contrail.operators import models as mdl
 from contrail.operators import stats
@@ -430,6 +431,21 @@ def cancellation_reason_classifier(spark: SparkSession, base_dir: str) -> DataFr
     return mdl.cancellation_reason_models(_ontime(spark, base_dir))
 
 
+def delay_cause_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How well the main cause of late arrivals is recognised, per cause."""
+    return delay_models.cause_classifier(_ontime(spark, base_dir))
+
+
+def compare_delay_models(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A tree, a forest and boosted trees on the same held-out flights, for minutes and for late arrival."""
+    return delay_models.compare_trees(_ontime(spark, base_dir))
+
+
+def tune_delay_regression(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Settings of the arrival-delay model by their error on one hold-out part; the chosen one's final error written out."""
+    return delay_models.tune_linear(_ontime(spark, base_dir), job_dir(spark, "tuned_delay_regression"))
+
+
 def delay_survival(spark: SparkSession, base_dir: str) -> DataFrame:
     """Accelerated failure time model of flight duration with diverted flights censored."""
     return mdl.survival_fit(_ontime(spark, base_dir), (0.3, 0.6), job_dir(spark, "survival_quantiles"))
@@ -490,21 +506,28 @@ def word_synonyms(spark: SparkSession, base_dir: str) -> DataFrame:
     return mdl.word_neighbours(model.getVectors(), 5)
 
 
-def part_recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Ten unrated parts per customer by matrix factorisation of summed order quantities."""
+def _part_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quantity of each part that a customer ordered; pairs without customer, part or quantity are left out."""
     li = read_table(spark, base_dir, "lineitem")
     orders = read_table(spark, base_dir, "orders")
-    ratings = (li.join(orders, li["l_orderkey"] == orders["o_orderkey"])
-                 .groupBy(F.col("o_custkey").alias("c_custkey"), "l_partkey")
-                 .agg(F.sum("l_quantity").alias("rating"))
-                 # A pair without a customer, a part or any quantity carries no rating.
-                 .filter(F.col("c_custkey").isNotNull() & F.col("l_partkey").isNotNull()
-                         & F.col("rating").isNotNull()))
-    recs, rmse = mdl.recommend(ratings, "c_custkey", "l_partkey", "rating", k=10)
+    return (li.join(orders, li["l_orderkey"] == orders["o_orderkey"])
+              .groupBy(F.col("o_custkey").alias("c_custkey"), "l_partkey")
+              .agg(F.sum("l_quantity").alias("rating"))
+              .filter(F.col("c_custkey").isNotNull() & F.col("l_partkey").isNotNull() & F.col("rating").isNotNull()))
+
+
+def part_recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ten unrated parts per customer by matrix factorisation of summed order quantities."""
+    recs, rmse = mdl.recommend(_part_ratings(spark, base_dir), "c_custkey", "l_partkey", "rating", k=10)
     spark.createDataFrame([(float(rmse),)], "rmse double").write.parquet(job_dir(spark, "als_rmse"))
     return recs
 
 
+def best_customers_by_part(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten customers most likely to want each part among those who have not bought it."""
+    return mdl.best_users(_part_ratings(spark, base_dir), "c_custkey", "l_partkey", "rating", k=10)
+
+
 def frequent_brand_sets(spark: SparkSession, base_dir: str) -> DataFrame:
     """Brand sets in at least 2% of orders; rules with confidence 0.8 written out."""
     li = read_table(spark, base_dir, "lineitem").select("l_orderkey", "l_partkey")
