@@ -10,8 +10,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (
     DecisionTreeClassifier, LinearSVC, LogisticRegression, MultilayerPerceptronClassifier,
@@ -21,12 +19,13 @@ from pyspark.ml.evaluation import (
     BinaryClassificationEvaluator, MulticlassClassificationEvaluator)
 from pyspark.ml.feature import (
     PCA, BucketedRandomProjectionLSH, CountVectorizer, CountVectorizerModel, HashingTF,
-    OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler)
+    OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler, Word2Vec)
 from pyspark.ml.fpm import FPGrowth
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import (
     AFTSurvivalRegression, GBTRegressor, GeneralizedLinearRegression, IsotonicRegression,
     LinearRegression)
+from pyspark.ml.stat import Summarizer
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -446,36 +445,36 @@ def tune_text_classifier(docs: DataFrame, labels: DataFrame, model_path: str | N
         "features int, reg double, mean_auc double, chosen boolean")
 
 
+def word_vectors(docs: DataFrame, size: int = 100, min_count: int = 5, seed: int = 1) -> DataFrame:
+    """Learn a vector for every word of the ``tokens`` arrays that occurs ``min_count`` times: word, vector (array).
+
+    Training runs in as many tasks as the documents have partitions.
+    """
+    model = Word2Vec(vectorSize=size, minCount=min_count, seed=seed, inputCol="tokens", outputCol="v",
+                     numPartitions=docs.rdd.getNumPartitions()).fit(docs)
+    return model.getVectors().select("word", vector_to_array("vector").alias("vector"))
+
+
+def mean_vectors(docs: DataFrame, vectors: DataFrame) -> DataFrame:
+    """Each document's vector (doc_id, vector): the mean over its tokens that have one; without any, no row."""
+    found = docs.select("doc_id", F.explode("tokens").alias("word")).join(vectors, "word")
+    mean = found.groupBy("doc_id").agg(Summarizer.mean(array_to_vector("vector")).alias("m"))
+    return mean.select("doc_id", vector_to_array("m").alias("vector"))
+
+
 def word_neighbours(vectors: DataFrame, k: int = 5) -> DataFrame:
-    """Each word's k nearest other words by cosine similarity, exactly.
+    """Each word's k nearest other words by cosine similarity, exactly; ties by word: word, rank, synonym, similarity.
 
-    The word-vector table is the model's vocabulary, which Spark's Word2Vec
-    model already holds in memory; it is broadcast once and every partition
-    of words computes its similarities with one matrix product.
+    The vectors are compared block by block, so no task holds them all.
     """
-    spark = vectors.sparkSession
-    pdf = vectors.select("word", vector_to_array("vector").alias("v")).toPandas()
-    words = pdf["word"].tolist()
-    mat = np.array(pdf["v"].tolist(), dtype=np.float64)
-    norms = np.linalg.norm(mat, axis=1, keepdims=True)
-    unit = np.divide(mat, norms, out=np.zeros_like(mat), where=norms > 0)
-    shared = spark.sparkContext.broadcast((words, unit))
-
-    def nearest(batches):
-        ws, u = shared.value
-        index = {w: i for i, w in enumerate(ws)}
-        for b in batches:
-            rows = []
-            for w in b["word"]:
-                i = index[w]
-                sims = u @ u[i]
-                sims[i] = -np.inf
-                top = np.argsort(-sims, kind="stable")[:k]
-                rows += [(w, r + 1, ws[j], float(sims[j])) for r, j in enumerate(top)]
-            yield pd.DataFrame(rows, columns=["word", "rank", "synonym", "similarity"])
-
-    return vectors.select("word").mapInPandas(
-        nearest, "word string, rank int, synonym string, similarity double")
+    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
+    unit = F.when(length > 0, F.transform("vector", lambda x: x / length)).otherwise(F.col("vector"))
+    words = global_rank(vectors.select("word", unit.alias("features")), [F.asc("word")], rank_col="id")
+    names = words.select("id", "word")
+    near = best_unknown(words, words, names.select(F.col("id").alias("row"), F.col("id").alias("column")), k)
+    other = names.select(F.col("id").alias("column"), F.col("word").alias("synonym"))
+    return near.join(names.withColumnRenamed("id", "row"), "row").join(other, "column").select(
+        "word", "rank", "synonym", F.greatest(F.lit(-1.0), F.least(F.lit(1.0), "score")).alias("similarity"))
 
 
 def recommend(ratings: DataFrame, user: str, item: str, rating: str, k: int = 10, rank: int = 10,
@@ -532,18 +531,19 @@ def euclidean_pairs(profiles: DataFrame, threshold: float = 1.0, bucket_length:
     return out, model
 
 
-def jaccard_pairs(sets: DataFrame, key: Sequence[str], threshold: float = 0.6, tables: int = 5,
+def jaccard_pairs(sets: DataFrame, key: Sequence[str], threshold: float = 0.6, bands: int = 20,
                   seed: int = 1) -> DataFrame:
     """Approximate pairs of distinct sets with Jaccard distance below ``threshold`` (min-hash LSH).
 
-    Candidates share at least one of ``tables`` min-hashes, which are taken
-    over hashes of the words themselves, so no vocabulary is built and every
-    word counts. The distance is then computed exactly from the two sets.
+    Candidates agree in one of ``bands`` pairs of min-hashes: a single one is often
+    that of a frequent word and would bring most sets together. The hashes are
+    taken over the words themselves, so no vocabulary is built and every word
+    counts. The distance is then computed exactly from the two sets.
     """
-    def least_hash(table: int):
-        return F.array_min(F.transform("set", lambda word: F.xxhash64(F.lit(seed), F.lit(table), word)))
+    def least_hash(number: int):
+        return F.array_min(F.transform("set", lambda word: F.xxhash64(F.lit(seed), F.lit(number), word)))
 
-    hashes = F.array(*map(least_hash, range(tables)))
+    hashes = F.array(*[F.xxhash64(least_hash(2 * b), least_hash(2 * b + 1)) for b in range(bands)])
     banded = (sets.filter(F.size("set") > 0)
                   .select(F.struct(*key).alias("k"), "set", hashes.alias("h"))
                   .select("*", F.posexplode("h").alias("band", "hash")))

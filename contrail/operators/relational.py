@@ -24,6 +24,8 @@ def count_by_lookup(facts: DataFrame, dim: DataFrame, fact_key: str, dim_key: st
     return j.groupBy(name.alias(out_label), F.col(by)).agg(F.count(F.lit(1)).alias(out_count))
 
 
+#: A field that no text has.
+MARK = "__the_text_ends_here"
 PROPS_SCHEMA = T.StructType([T.StructField("k", T.LongType())])
 
 
@@ -32,8 +34,12 @@ def parse_json_column(df: DataFrame, col: str, schema: T.StructType = PROPS_SCHE
     """Parse a JSON text column with a declared schema; absent or malformed fields are null.
 
     The whole text must be one object. The parser stops after the first value,
-    so the text is read as the only element of an array.
+    so the text is read as the first of two elements of an array; the second is a
+    mark that is found in its place only if the text is one value and no more.
     """
-    whole = F.from_json(F.concat(F.lit("["), F.col(col), F.lit("]")), T.ArrayType(schema), {"mode": "PERMISSIVE"})
-    parsed = F.when(F.size(whole) == 1, F.get(whole, F.lit(0)))
+    marked = T.StructType([*schema.fields, T.StructField(MARK, T.BooleanType())])
+    text = F.concat(F.lit("["), F.col(col), F.lit(f', {{"{MARK}": true}}]'))
+    whole = F.from_json(text, T.ArrayType(marked), {"mode": "PERMISSIVE"})
+    alone = (F.size(whole) == 2) & F.get(whole, F.lit(1))[MARK] & F.get(whole, F.lit(0))[MARK].isNull()
+    parsed = F.when(alone, F.get(whole, F.lit(0)))
     return df.select(*keep, *[parsed[f.name].alias(f.name) for f in schema.fields])

@@ -156,6 +156,22 @@ def heartbeat_timeouts(beats: DataFrame, as_of: int, timeout: int = 20) -> DataF
         *pair, "event", F.col("ts").cast("long").alias("ts"))
 
 
+def membership_status(beats: DataFrame, suspect: int = 5, timeout: int = 20) -> DataFrame:
+    """How each observer regards each member at the table's last tick: alive, stale or removed.
+
+    Only a heartbeat higher than all earlier ones refreshes a member, so the last
+    refresh is the first time that the pair's highest heartbeat was seen. That is an
+    aggregate: no pair's history is sorted or held by one task.
+    """
+    last = beats.groupBy("observer", "member").agg(
+        F.max(F.struct("heartbeat", (-F.col("ts")).alias("ts"))).alias("l"), F.max("ts").alias("_seen"))
+    as_of = last.agg(F.max("_seen").alias("as_of")).withColumn("_k", F.lit(1))
+    silent = F.col("as_of") + F.col("l.ts")
+    status = F.when(silent <= suspect, "alive").when(silent <= timeout, "stale").otherwise("removed")
+    return last.withColumn("_k", F.lit(1)).join(as_of, "_k").select(
+        "observer", "member", (-F.col("l.ts")).alias("last_ts"), "l.heartbeat", silent.alias("silent"), status.alias("status"))
+
+
 # ----------------------------------------------------------- cluster logs ---
 
 MEMBERSHIP_LINE = r"^(\S+) \[(\d+)\] (joined|removed) (\S+)\s*$"

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.ml.feature import Word2Vec
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -236,7 +235,7 @@ def plot_search(spark: SparkSession, base_dir: str, text: str | None = None, k:
 
 def similar_plots(spark: SparkSession, base_dir: str) -> DataFrame:
     """Movie pairs whose plot word sets have Jaccard distance below 0.6."""
-    return mdl.jaccard_pairs(_plot_sets(spark, base_dir), ["year", "title"], threshold=0.6, tables=5, seed=1)
+    return mdl.jaccard_pairs(_plot_sets(spark, base_dir), ["year", "title"], threshold=0.6, seed=1)
 
 
 def airport_pca(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -499,11 +498,11 @@ def tune_text_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
 def word_synonyms(spark: SparkSession, base_dir: str) -> DataFrame:
     """Five nearest words of every word seen at least five times; document vectors written out."""
     docs = mdl.token_column(read_table(spark, base_dir, "documents"))
-    model = Word2Vec(vectorSize=100, minCount=5, seed=1, inputCol="tokens", outputCol="doc_vector").fit(docs)
-    from pyspark.ml.functions import vector_to_array
-    (model.transform(docs).select("doc_id", vector_to_array("doc_vector").alias("vector"))
-          .write.parquet(job_dir(spark, "document_vectors")))
-    return mdl.word_neighbours(model.getVectors(), 5)
+    out = job_dir(spark, "word_synonyms")
+    mdl.word_vectors(docs).write.parquet(f"{out}/words")
+    vectors = spark.read.parquet(f"{out}/words")
+    mdl.mean_vectors(docs, vectors).write.parquet(f"{out}/documents")
+    return mdl.word_neighbours(vectors, 5)
 
 
 def _part_ratings(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -104,6 +104,20 @@ UNION ALL
 SELECT observer, member, 'remove', ts + 21 FROM r WHERE nxt IS NULL AND 720 > ts + 20
 """
 
+MEMBERSHIP_STATUS_SQL = """
+WITH f AS (
+  SELECT observer, member, ts, heartbeat,
+         max(heartbeat) OVER (PARTITION BY observer, member ORDER BY ts
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS pm
+  FROM heartbeats),
+l AS (SELECT * FROM f WHERE pm IS NULL OR heartbeat > pm
+      QUALIFY row_number() OVER (PARTITION BY observer, member ORDER BY ts DESC) = 1),
+s AS (SELECT *, (SELECT max(ts) FROM heartbeats) - ts AS silent FROM l)
+SELECT observer, member, ts AS last_ts, heartbeat, silent,
+       CASE WHEN silent <= 5 THEN 'alive' WHEN silent <= 20 THEN 'stale' ELSE 'removed' END AS status
+FROM s
+"""
+
 _MEMBERSHIP = r"""
 WITH e AS (
   SELECT run, regexp_extract(line, '^(\S+) \[(\d+)\] (joined|removed) (\S+)\s*$', 1) AS node,
@@ -196,6 +210,11 @@ def heartbeat_timeouts(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.heartbeat_timeouts(read_table(spark, base_dir, "heartbeats"), as_of=720, timeout=20)
 
 
+def membership_status(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which members each node regards as alive, stale or removed."""
+    return ops.membership_status(read_table(spark, base_dir, "heartbeats"))
+
+
 def membership_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Joins seen and removals reported per node and run."""
     return ops.membership_audit(read_table(spark, base_dir, "cluster_log"))

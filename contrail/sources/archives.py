@@ -52,7 +52,8 @@ def read_zipped_lines(spark: SparkSession, path: str, member: str = r".*\.csv$",
                                         "archive": name, "line_no": range(count, count + len(found)),
                                         "line": [x.decode(encoding).rstrip("\r\n") for x in found], "error": None})
                                     count += len(found)
-                except (zipfile.BadZipFile, ValueError, OSError, EOFError, zlib.error) as e:
+                except (zipfile.BadZipFile, ValueError, OSError, EOFError, RuntimeError, zlib.error) as e:
+                    # RuntimeError: an encrypted member, or one packed in an unknown way
                     yield pd.DataFrame([(name, None, None, f"{type(e).__name__}: {e}")],
                                        columns=["archive", "line_no", "line", "error"])
 

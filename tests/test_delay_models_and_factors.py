@@ -93,3 +93,20 @@ def test_regression_metrics_match_numpy(spark):
     e = y - p
     assert tuple(got) == pytest.approx((300, np.sqrt((e**2).mean()), (e**2).mean(), abs(e).mean(),
                                         1 - (e**2).sum() / ((y - y.mean())**2).sum(), ((p - y.mean())**2).mean()))
+
+
+def test_word_neighbours_and_document_means_match_numpy(spark, monkeypatch):
+    monkeypatch.setattr(factors, "BLOCK", 9)
+    r = np.random.default_rng(4)
+    vectors = {f"w{i:02}": r.integers(-4, 5, 6).astype(float) for i in range(30)} | {"zero": np.zeros(6)}
+    table = spark.createDataFrame([(w, v.tolist()) for w, v in vectors.items()], "word string, vector array<double>")
+    unit = {w: v / (np.linalg.norm(v) or 1) for w, v in vectors.items()}
+    got = {(x.word, x["rank"]): x for x in models.word_neighbours(table, 5).collect()}
+    for word, v in unit.items():
+        want = sorted((float(u @ v) for w, u in unit.items() if w != word), reverse=True)[:5]
+        found = [got[word, n] for n in range(1, 6)]
+        assert [x.similarity for x in found] == pytest.approx(want) and word not in {x.synonym for x in found}
+        assert all(x.similarity == pytest.approx(float(unit[x.synonym] @ v)) for x in found)
+    docs = spark.createDataFrame([(1, ["w01", "w02", "unknown", "w02"]), (2, ["unknown"]), (3, [])], "doc_id int, tokens array<string>")
+    (doc, mean), = models.mean_vectors(docs, table).collect()
+    assert doc == 1 and mean == pytest.approx(((vectors["w01"] + 2 * vectors["w02"]) / 3).tolist())

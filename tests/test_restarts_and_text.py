@@ -77,10 +77,11 @@ def test_delimited_text_comes_back_unchanged(spark, tmp_path):
 
 
 def test_json_must_be_one_whole_object(spark):
-    texts = ['{"k":1}', '{"k":1} x', '{"k":1},{"k":2}', "[1]", '[{"k":1}]', "", None, ' {"k": 2} ', "{}"]
+    texts = ['{"k":1}', '{"k":1} x', '{"k":1},{"k":2}', "[1]", '[{"k":1}]', "", None, ' {"k": 2} ', "{}",
+             '{"k":1}]', '{"k":2}] x', '{"k":1}, {"x":1}]', '{"a":[1,2],"k":9}']
     df = spark.createDataFrame(list(enumerate(texts)), "i int, props string")
     got = {r.i: r.k for r in parse_json_column(df, "props", keep=("i",)).collect()}
-    assert got == {0: 1, 1: None, 2: None, 3: None, 4: None, 5: None, 6: None, 7: 2, 8: None}
+    assert got == {0: 1, 1: None, 2: None, 3: None, 4: None, 5: None, 6: None, 7: 2, 8: None, 9: None, 10: None, 11: None, 12: 9}
 
 
 def test_archives_with_a_damaged_and_a_second_member(spark, tmp_path):
@@ -108,3 +109,16 @@ def test_repeated_batch_gives_the_same_model(spark, tmp_path):
     state = learn.latest_state(spark, f"{tmp_path}/models")
     assert state["weights"] == [4.0] and np.allclose(state["centres"], [[0.5, 1.0]])
     assert json.dumps(state)
+
+
+def test_encrypted_archive_gives_an_error_row(spark, tmp_path):
+    """The archive is only marked as encrypted, in both of its headers."""
+    packed = io.BytesIO()
+    with zipfile.ZipFile(packed, "w") as z:
+        z.writestr("a.csv", "made up")
+    data = bytearray(packed.getvalue())
+    data[6] |= 1
+    data[data.index(b"PK\x01\x02") + 8] |= 1
+    (tmp_path / "locked.zip").write_bytes(data)
+    row, = read_zipped_lines(spark, str(tmp_path)).collect()
+    assert row.archive == "locked.zip" and row.line is None and "encrypted" in row.error
