@@ -68,30 +68,34 @@ def duplicate_groups(docs: DataFrame, digest_all: bool = False, filter_bits: int
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bitmap = shared.value
         for batch in batches:
-            out = []
+            out, shares = [], []
             for text in utf8(batch["text"]):
                 text = text.translate(None, WHITE)
                 prefix = xxhash.xxh3_64_intdigest(text[:PREFIX_BYTES]) >> 1
                 at = (len(text) * 1_000_003 + prefix % filter_bits) % filter_bits
-                copies = bitmap[at >> 3] >> (at & 7) & 1
-                out.append(hashlib.sha256(text).digest() if copies or digest_all else None)
+                shares.append(bool(bitmap[at >> 3] >> (at & 7) & 1))
+                out.append(hashlib.sha256(text).digest() if shares[-1] or digest_all else None)
             yield pa.RecordBatch.from_arrays(
-                [batch[ROW], batch["doc_id"], batch["chars"], pa.array(out, pa.binary())],
-                [ROW, "doc_id", "chars", "digest"])
+                [batch[ROW], batch["doc_id"], batch["chars"], pa.array(out, pa.binary()), pa.array(shares)],
+                [ROW, "doc_id", "chars", "digest", "shares"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     rows = (docs.select(ROW, "doc_id", text_or_empty().alias("text"), F.length(text_or_empty()).alias("chars"))
-            .mapInArrow(digest, f"{ROW} long, doc_id {kind}, chars int, digest binary").checkpoint())
+            .mapInArrow(digest, f"{ROW} long, doc_id {kind}, chars int, digest binary, shares boolean").checkpoint())
     order = F.struct(-F.col("chars"), F.col("doc_id").isNull(), "doc_id", ROW)
-    groups = (rows.filter("digest is not null").groupBy("digest")
+    candidates = rows.filter("shares")
+    groups = (candidates.groupBy("digest")
               .agg(F.count("*").alias("group_size"), F.min(order).alias("first")).filter("group_size > 1")
               .checkpoint())  # on its own, so that Spark can split a large group of copies in the join
-    return rows.join(groups, "digest", "left").select(
+    digest = F.lower(F.hex("digest")).alias("text_sha256")
+    grouped = candidates.join(groups, "digest", "left").select(
         ROW, "doc_id",
         F.when(F.col("first").isNull(), F.col("doc_id")).otherwise(F.col("first.doc_id")).alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).alias("group_size"),
-        F.coalesce(F.col(f"first.{ROW}") == F.col(ROW), F.lit(True)).alias("kept"),
-        F.lower(F.hex("digest")).alias("text_sha256"))
+        F.coalesce(F.col(f"first.{ROW}") == F.col(ROW), F.lit(True)).alias("kept"), digest)
+    # A text that shares its length and prefix with no other takes no part in the grouping.
+    return grouped.unionAll(rows.filter("not shares").select(
+        ROW, "doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), F.lit(True).alias("kept"), digest))
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:

@@ -28,10 +28,37 @@ TRIPLES = 1 << 15
 TEXT_WEIGHT = 1 / 3
 #: Pages that the next wider prior weighs as much as.
 HOST_WEIGHT, SUFFIX_WEIGHT, DECLARED_WEIGHT = 5.0, 20.0, 5.0
-HIDDEN = re.compile(rb"<!--.*?-->|<(script|style)\b.*?</\1\s*>|<[^>]*>", re.S | re.I)
+#: What opens hidden markup, and what closes it.
+OPENS = re.compile(rb"<(?:!--|(script|style)\b)?", re.I)
+CLOSES = {"comment": re.compile(rb"-->"), "tag": re.compile(rb">"),
+          **{t: re.compile(rb"</%s\s*>" % t.encode(), re.I) for t in ("script", "style")}}
 DECLARED = r"(?i)<html\b[^>]*?\blang\s*=\s*[\"']?([a-z]+)"
 
 
+def visible_text(html: bytes) -> bytes:
+    """A page with a space for every comment, script, style and tag.
+
+    What is never closed counts as the next simpler thing: a comment or script as a
+    tag, a tag as text. A closing mark that is missing once is not looked for again,
+    so the time grows with the length of the page only.
+    """
+    out, at, missing = [], 0, set()
+    while found := OPENS.search(html, at):
+        start = found.start()
+        kind = found[1].decode().lower() if found[1] else "comment" if len(found[0]) > 1 else "tag"
+        end = None
+        for closer in dict.fromkeys((kind, "tag")):
+            end = None if closer in missing else CLOSES[closer].search(html, found.end() if closer == kind else start)
+            if end:
+                break
+            missing.add(closer)
+        if not end:  # no tag ends from here on
+            break
+        out.append(html[at:start])
+        at = end.end()
+    return b" ".join([*out, html[at:]])
+
+
 def triples(text: bytes) -> np.ndarray:
     """Hashes of all runs of three bytes, A-Z in lower case and digits left out."""
     x = np.frombuffer(text.lower().translate(None, b"0123456789"), np.uint8).astype(np.uint32)
@@ -84,7 +111,7 @@ def identify_languages(pages: DataFrame, docs: DataFrame) -> DataFrame:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [TEXT_WEIGHT * logs[:, triples(HIDDEN.sub(b" ", t))].sum(1) for t in utf8(batch["html"])]
+            found = [TEXT_WEIGHT * logs[:, triples(visible_text(t))].sum(1) for t in utf8(batch["html"])]
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(found, pa.list_(pa.float64()))],
                                              [*batch.schema.names[:-1], "likelihood"])
 

@@ -44,7 +44,7 @@ class PartTokenizer:
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.parts: dict[str, bytes] = {}
         self.line_end = self.tokenizer.encode("\n", add_special_tokens=False).ids
 
@@ -72,14 +72,18 @@ class PartTokenizer:
             self.parts[part] = array("I", found.ids).tobytes()
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of whole texts."""
-        split = [PARTS.findall(t) for t in texts]
+        """Ids of whole texts. One that contains a special token goes to the tokenizer as it is."""
+        whole = {i for s in self.special for i, t in enumerate(texts) if s in t}
+        split = [PARTS.findall(t) if i not in whole else () for i, t in enumerate(texts)]
         new = list(set().union(*split).difference(self.parts))
         if len(self.parts) + len(new) > PARTS_KNOWN:
             self.parts.clear()
             new = list(set().union(*split))
         self._learn(new)
-        return [b"".join(map(self.parts.__getitem__, p)) for p in split]
+        out = [b"".join(map(self.parts.__getitem__, p)) for p in split]
+        for i in whole:
+            out[i] = array("I", self.tokenizer.encode(texts[i], add_special_tokens=False).ids).tobytes()
+        return out
 
 
 _loaded: dict[str, PartTokenizer] = {}

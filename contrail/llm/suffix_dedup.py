@@ -118,6 +118,10 @@ def front_code(suffixes: list[bytes]) -> bytes:
     return bytes(common) + b"".join(rest)
 
 
+#: Masks of what is left of a suffix, read as a number, behind a known prefix.
+_RESTS = [(1 << 8 * (LENGTH - n)) - 1 for n in range(LENGTH + 1)]
+
+
 def common_prefix(a: int, b: int) -> int:
     """Equal leading bytes of two suffixes, read as numbers of LENGTH bytes."""
     return LENGTH - (((a ^ b).bit_length() + 7) >> 3)
@@ -153,7 +157,8 @@ def merge_runs(runs: list[Iterator[tuple[int, int]]]) -> Iterator[tuple[int, int
             return (a, b) if a[1] > b[1] else (b, a)
         if a[1] < 0:
             return a, b
-        x, y = heads[a[0]], heads[b[0]]
+        rest = _RESTS[a[1]]
+        x, y = heads[a[0]] & rest, heads[b[0]] & rest
         n = common_prefix(x, y)
         return (a, (b[0], n)) if x <= y else (b, (a[0], n))
 
@@ -196,7 +201,10 @@ def _sort_block(docs: pa.Table, shared: pa.Table, parts: int) -> pa.Table:
                 continue
             left, right = len(key[0]), len(key[1])
             if left + right >= LENGTH:  # every string around this anchor stands earlier in the block
-                spans.append((rows[i], x - left, x + right))
+                if spans and spans[-1][0] == rows[i] and x - left <= spans[-1][2]:
+                    spans[-1][2] = max(spans[-1][2], x + right)
+                else:
+                    spans.append([rows[i], x - left, x + right])
     runs: dict[int, list] = {}
     for (before, after), (doc, row, x, part) in first.items():
         runs.setdefault(part, []).append((after.ljust(LENGTH, b"\0"), doc, row, x, len(before), len(after), before[::-1]))
@@ -205,7 +213,7 @@ def _sort_block(docs: pa.Table, shared: pa.Table, parts: int) -> pa.Table:
         out.append({"part": part, "count": len(found), "run": zlib.compress(front_code([f[0] for f in found]), 1),
                     "meta": zlib.compress(np.array([f[1:] for f in found], _RUN).tobytes(), 1)})
     if spans:
-        out.append({"part": docs[BLOCK][0].as_py() % parts, "spans": zlib.compress(np.array(spans, _SPAN).tobytes(), 1)})
+        out.append({"part": docs[BLOCK][0].as_py() % parts, "spans": zlib.compress(np.array([tuple(x) for x in spans], _SPAN).tobytes(), 1)})
     return pa.Table.from_pylist(out, _SORTED)
 
 

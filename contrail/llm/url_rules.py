@@ -31,7 +31,7 @@ class DigestArray:
     def __init__(self, base: str):
         self.keys, self.ends, self.verdicts = (np.load(f"{base}.{x}.npy", mmap_mode="r") for x in ("keys", "ends", "verdicts"))
         self.text = np.memmap(f"{base}.text", np.uint8, "r")
-        self.path_lengths = np.load(f"{base}.paths.npy").tolist()
+        self.path_lengths, self.longest_host = np.load(f"{base}.paths.npy").tolist(), int(np.load(f"{base}.longest.npy"))
 
     @staticmethod
     def write(base: str, rules: Iterable[tuple[str, str]]) -> list[str]:
@@ -47,9 +47,10 @@ class DigestArray:
         np.save(f"{base}.ends.npy", np.cumsum([len(r) for _, r in rows], dtype=np.int64))
         np.save(f"{base}.verdicts.npy", np.array([verdicts[r] for _, r in rows], bool))
         np.save(f"{base}.paths.npy", np.array(sorted({len(r) - r.index(b"/") for r in verdicts}), np.int64))
+        np.save(f"{base}.longest.npy", max((r.index(b"/") for r in verdicts), default=0))
         with open(f"{base}.text", "wb") as out:
             out.write(b"".join(r for _, r in rows) or b"\0")
-        return [f"{base}.{x}" for x in ("keys.npy", "ends.npy", "verdicts.npy", "paths.npy", "text")]
+        return [f"{base}.{x}" for x in ("keys.npy", "ends.npy", "verdicts.npy", "paths.npy", "longest.npy", "text")]
 
     def find(self, wanted: list[bytes]) -> np.ndarray:
         """The place of each string, or -1."""
@@ -67,13 +68,15 @@ class DigestArray:
         return out
 
 
-def candidates(host: str, path: str, path_lengths: list[int]) -> Iterator[bytes]:
-    """Every string by which a rule could fit: each parent of the host with each start of the path."""
-    if not host:
-        return
-    labels, path_bytes = host.split("."), path.encode()
-    for i in range(len(labels)):
-        parent = ".".join(labels[i:]).encode()
+def candidates(host: str, path: str, path_lengths: list[int], longest_host: int) -> Iterator[bytes]:
+    """Every string by which a rule could fit: each parent of the host that a rule may have, with each start of the path."""
+    host_bytes, path_bytes = host.encode(), path.encode()
+    at = len(host_bytes) or -1
+    while at >= 0:
+        at = host_bytes.rfind(b".", 0, at)  # -1 before the whole host
+        parent = host_bytes[at + 1:]
+        if len(parent) > longest_host:
+            return
         for n in path_lengths:
             if n > len(path_bytes):
                 break
@@ -112,7 +115,7 @@ def filter_urls(pages: DataFrame, rules: Iterable[tuple[str, str]], default: str
         for batch in batches:
             keys, owners = [], []
             for i, (host, path) in enumerate(zip(batch["host"].to_pylist(), batch["path"].to_pylist())):
-                found = list(candidates(host, path, index.path_lengths))
+                found = list(candidates(host, path, index.path_lengths, index.longest_host))
                 keys += found
                 owners += [i] * len(found)
             best: dict[int, tuple[int, int]] = {}

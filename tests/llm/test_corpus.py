@@ -9,10 +9,12 @@ import math
 import os
 import random
 import re
+import time
 import zlib
 from array import array
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -165,6 +167,41 @@ def test_packing_places_every_token_once(docs):
         assert [o for o, _ in sorted(parts)] == ends[:-1] and ends[-1] <= 1024
 
 
+def test_special_tokens_and_forgotten_parts(monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    plain = Tokenizer.from_file(path)
+    monkeypatch.setattr(packing, "PARTS_KNOWN", 40)  # parts are forgotten and learnt again
+    parts = packing.PartTokenizer(path)
+    texts = [prose(i % 5, 30) for i in range(12)] + [
+        "a<|endoftext|>b", "<|endoftext|>", " <|endoftext|>\n\n x", "don't 12ab  c\n\td é中ß _x_ ...", "ﬁ ٣ ª²", ""]
+    for text in texts + texts[::-1]:
+        assert list(array("I", parts.encode([text])[0])) == plain.encode(text, add_special_tokens=False).ids
+    assert 50256 in plain.encode(texts[-6], add_special_tokens=False).ids
+
+
+def test_hidden_markup_matches_a_plain_pattern():
+    hidden = re.compile(rb"<!--.*?-->|<(script|style)\b.*?</\1\s*>|<[^>]*>", re.S | re.I)
+    r = random.Random(8)
+    bits = [b"<!--", b"-->", b"<script", b" a=1>", b"</SCRIPT >", b"<style>", b"</style>", b"<p>", b"<", b">", b"text", b"scripts", b"-", b"\n"]
+    for _ in range(3000):
+        page = b"".join(r.choice(bits) for _ in range(r.randrange(14)))
+        assert language_id.visible_text(page) == hidden.sub(b" ", page), page
+
+
+def test_odd_pages_hosts_and_texts_take_seconds():
+    start = time.monotonic()
+    for bit in (b"<!--", b"<script ", b"<", b"<style>x</script>"):
+        assert len(language_id.visible_text(bit * (10**6 // len(bit)))) <= 10**6
+    assert len(list(url_rules.candidates("a." * 10**5 + "org", "/x/y", [1, 3], 20))) < 40
+    text = "a" * 5 * 10**6
+    places, hashes = suffix_dedup.find_anchors(text.encode())
+    docs = pa.table({suffix_dedup.ORDER: [1], "__row": [0], "text": [text], suffix_dedup.BLOCK: [0]})
+    found = suffix_dedup._sort_block(docs, pa.table({"hash": np.unique(hashes)}), 1)
+    spans = np.concatenate([np.frombuffer(zlib.decompress(x), suffix_dedup._SPAN) for x in found["spans"].drop_null().to_pylist()])
+    assert len(places) > 10**6 and len(spans) == 1 and spans["stop"][0] == len(text)
+    assert time.monotonic() - start < 60
+
+
 def test_fullest_sequence_closes_first():
     state = packing.OpenSequences(10, 2)
     assert [state.place(n) for n in (8, 6, 7, 4, 3)] == [(0, 0), (1, 0), (2, 0), (1, 6), (2, 7)]
