@@ -43,3 +43,9 @@ def clean_code(name: str) -> Column:
 def iso_weekday(date_col: str) -> Column:
     """Day of week of a date with Monday = 1 and Sunday = 7."""
     return (F.weekday(F.col(date_col)) + 1).cast("int")
+
+
+def clock_minutes(name: str) -> Column:
+    """Minutes since midnight of a clock time written hhmm."""
+    t = F.col(name).cast("long")
+    return F.floor(t / 100) * 60 + t % 100

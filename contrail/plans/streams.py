@@ -14,10 +14,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from contrail.operators.delay_limits import usual_delay_limits
 from contrail.session import job_dir
-from contrail.sources.tables import publish_version, read_stream_table, read_table
+from contrail.sources.tables import newest_version, publish_version, read_stream_table, read_table
 from contrail.streaming import feed as sf
-from contrail.streaming import health, trips
+from contrail.streaming import alerts, health, trips
 from contrail.streaming import text as st
 from contrail.streaming.sinks import latest_snapshot, serving_view
 
@@ -162,6 +163,17 @@ SELECT topic, date_trunc('hour', CAST(arrival_ts AS TIMESTAMP)) AS hour, CAST(co
 FROM r GROUP BY 1, 2
 """
 
+FEED_DELAY_ALERTS_SQL = FEED_SQL + """,
+h AS (SELECT origin, quantile_disc(dep_delay, 0.95) AS delay_limit FROM ontime
+      WHERE cancelled = 0 AND diverted = 0 AND dep_delay IS NOT NULL AND arr_delay IS NOT NULL GROUP BY origin)
+SELECT p.topic, p."partition", p."offset", p.arrival_ts, p.flight_date, p.carrier, p.flight_num, p.origin, p.dest,
+       p.dep_delay, h.delay_limit
+FROM p JOIN h USING (origin)
+JOIN flight_feed m ON m.topic = p.topic AND m."partition" = p."partition" AND m."offset" = p."offset"
+WHERE p.dep_delay > h.delay_limit
+QUALIFY row_number() OVER (PARTITION BY m.topic, m.value ORDER BY p.arrival_ts, p."partition", p."offset") = 1
+"""
+
 WINDOWED_ORIGIN_COUNTS_SQL = FEED_SQL + """,
 w AS (SELECT origin, time_bucket(INTERVAL 5 MINUTE, arrival_ts) AS s FROM p)
 SELECT window_start, window_start + INTERVAL 10 MINUTE AS window_end, origin,
@@ -320,6 +332,21 @@ def feed_health(spark: SparkSession, base_dir: str, out: str | None = None) -> D
     return health.hourly_report(spark, out)
 
 
+def feed_delay_alerts(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
+    """Departures in the feed that are later than 95% of their airport's past flights.
+
+    The limits are computed once per folder ``out``, so that a job that goes on after a stop judges alike.
+    """
+    out = out or job_dir(spark, "feed_delay_alerts")
+    limits, version = f"{out}/limits", newest_version(spark, f"{out}/limits")
+    if version is None:
+        known = publish_version(usual_delay_limits(read_table(spark, base_dir, "ontime")), limits, ["origin"])
+    else:
+        known = spark.read.parquet(f"{limits}/version={version}")
+    alerts.record_alerts(_feed(spark, base_dir), known, f"{out}/alerts", f"{out}/_checkpoint")
+    return alerts.current_alerts(spark, f"{out}/alerts")
+
+
 def windowed_origin_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Messages per origin in ten-minute windows sliding by five minutes of arrival time."""
     out = job_dir(spark, "windowed_origin_counts")
