@@ -26,3 +26,8 @@ def test_no_more_than_k_partners_leave_a_block():
     found = list(factors._best_of_block(np.ones((3, 2)), np.ones((400, 2)), known, 3))
     assert [(int(r), int(c)) for at, to, _ in found for r, c in zip(at, to)] == [
         (0, 1), (0, 2), (0, 3), (1, 0), (1, 1), (1, 2), (2, 0), (2, 1), (2, 2)]
+
+
+def test_ratings_are_joined_once(spark):
+    ratings = spark.createDataFrame([(u, i, 1.0) for u in range(3) for i in range(3)], "u long, i long, r double")
+    assert "Join" not in _plan(factors.number_ratings(ratings, "u", "i", "r")[0])
