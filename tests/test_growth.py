@@ -31,3 +31,9 @@ def test_no_more_than_k_partners_leave_a_block():
 def test_ratings_are_joined_once(spark):
     ratings = spark.createDataFrame([(u, i, 1.0) for u in range(3) for i in range(3)], "u long, i long, r double")
     assert "Join" not in _plan(factors.number_ratings(ratings, "u", "i", "r")[0])
+
+
+def test_set_pairs_send_no_table_to_all_tasks(spark):
+    sets = spark.createDataFrame([(1, ["a", "b"]), (2, ["a", "b"])], "id int, set array<string>")
+    pairs = models.jaccard_pairs(sets, ["id"])
+    assert "Broadcast" not in _plan(pairs) and pairs.count() == 1
