@@ -37,3 +37,11 @@ def test_set_pairs_send_no_table_to_all_tasks(spark):
     sets = spark.createDataFrame([(1, ["a", "b"]), (2, ["a", "b"])], "id int, set array<string>")
     pairs = models.jaccard_pairs(sets, ["id"])
     assert "Broadcast" not in _plan(pairs) and pairs.count() == 1
+
+
+def test_document_means_over_several_blocks(spark):
+    vectors = spark.createDataFrame([("a", [1.0, 0.0]), ("b", [0.0, 4.0])], "word string, vector array<double>")
+    docs = spark.createDataFrame([(i, ["a", "b", "b", "c"][:1 + i % 4]) for i in range(9)] + [(0, ["b"])], "doc_id long, tokens array<string>")
+    means = models.mean_vectors(docs, vectors, block=2)
+    got = {r.doc_id: r.vector for r in means.collect()}
+    assert len(got) == 9 and got[0] == [0.5, 2.0] and got[1] == [0.5, 2.0] and got[3] == pytest.approx([1 / 3, 8 / 3])
