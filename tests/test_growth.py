@@ -45,3 +45,14 @@ def test_document_means_over_several_blocks(spark):
     means = models.mean_vectors(docs, vectors, block=2)
     got = {r.doc_id: r.vector for r in means.collect()}
     assert len(got) == 9 and got[0] == [0.5, 2.0] and got[1] == [0.5, 2.0] and got[3] == pytest.approx([1 / 3, 8 / 3])
+
+
+def _legs(spark):
+    rows = [(DAY + datetime.timedelta(i % 3), "ABC"[i // 3 % 3], "BCA"[i // 2 % 3], "XX", i, 900, float(i), None, 0.0) for i in range(60)]
+    return spark.createDataFrame(rows, "flight_date date, origin string, dest string, carrier string, flight_num int, "
+                                       "crs_dep_time int, dep_delay double, arr_delay double, cancelled double")
+
+
+def test_dates_are_written_per_leg_not_per_pair(spark):
+    plan = _plan(flights.all_connections(_legs(spark)))
+    assert "date_format" in plan and "date_format" not in plan[:plan.index("Join")]
