@@ -8,7 +8,8 @@ implements a solver.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -58,6 +59,26 @@ def split_by_year(examples: DataFrame, label: str = "arr_del15") -> tuple[DataFr
     return labelled.filter(F.col("_train")), labelled.filter(~F.col("_train"))
 
 
+@contextmanager
+def kept(df: DataFrame) -> Iterator[DataFrame]:
+    """``df``, computed once for all that is done with it inside the block."""
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield df
+    finally:
+        df.unpersist()
+
+
+def spread(df: DataFrame, rows: int = 100_000) -> DataFrame:
+    """``df`` in parts of at most about ``rows``.
+
+    Trees keep every flight as one number per feature and read a whole part in one task;
+    flights are so small in their files that a part read from them can hold millions.
+    """
+    parts = df.count() // rows + 1
+    return df.repartition(parts) if parts > df.rdd.getNumPartitions() else df
+
+
 def feature_stages(categorical: bool = True, standardise: bool = False) -> list:
     """Feature pipeline: numeric columns, optional one-hot categories, optional standardising."""
     stages: list = []
@@ -117,7 +138,7 @@ def forest_delay_classifier(fl: DataFrame) -> DataFrame:
     # subset would rarely offer the departure delay, the dominant signal.
     rf = RandomForestClassifier(labelCol="arr_del15", numTrees=10, maxDepth=5, seed=1,
                                 featureSubsetStrategy="all")
-    pred = Pipeline(stages=[*feature_stages(), rf]).fit(train).transform(test)
+    pred = Pipeline(stages=[*feature_stages(), rf]).fit(spread(train)).transform(test)
     return _binary_metrics(pred, "probability", with_pr=False)
 
 
@@ -125,7 +146,7 @@ def tree_delay_classifier(fl: DataFrame) -> DataFrame:
     """One Gini decision tree of depth 5; held-out accuracy and node count."""
     train, test = split_by_year(delay_examples(fl))
     dt = DecisionTreeClassifier(labelCol="arr_del15", maxDepth=5, impurity="gini", seed=1)
-    model = Pipeline(stages=[*feature_stages(), dt]).fit(train)
+    model = Pipeline(stages=[*feature_stages(), dt]).fit(spread(train))
     nodes = model.stages[-1].numNodes
     pred = model.transform(test)
     return pred.agg(F.count(F.lit(1)).alias("test_rows"),

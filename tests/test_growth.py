@@ -56,3 +56,8 @@ def _legs(spark):
 def test_dates_are_written_per_leg_not_per_pair(spark):
     plan = _plan(flights.all_connections(_legs(spark)))
     assert "date_format" in plan and "date_format" not in plan[:plan.index("Join")]
+
+
+def test_parts_hold_few_rows(spark):
+    assert max(models.spread(spark.range(1000, numPartitions=1), 100).rdd.glom().map(len).collect()) <= 150
+    assert models.spread(spark.range(10, numPartitions=2), 100).rdd.getNumPartitions() == 2
