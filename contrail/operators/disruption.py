@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from contrail.functions.flights import clock_minutes
@@ -12,21 +14,27 @@ from contrail.operators.ranking import running_aggregates
 DAY = 1440
 
 
-def _blocks(first: Column, last: Column, levels: int) -> Column:
-    """The fewest aligned blocks of 1, 2, 4, ... minutes that make up the minutes ``first`` to ``last``.
+def _count_connections(day: pa.Table, shortest: int, longest: int) -> pa.Table:
+    """Connections and missed ones per hub on one day, from its flights per hub, planned and actual time.
 
-    A level has at most two of them: its outermost blocks within the span whose
-    neighbour, which shares the next larger block with them, lies outside it.
+    Departures are put in order of hub, planned minute and actual time. An arrival looks up
+    its place in each minute of its span, so the work grows with the flights, not the pairs.
     """
-    found = []
-    for level in range(levels):
-        size = 1 << level
-        low, high = F.ceil(first / size), F.floor((last + 1) / size) - 1
-        ends = F.array_distinct(F.array(low, high))
-        found.append(F.transform(
-            F.filter(ends, lambda b: (low <= high) & ((b - b % 2 < low) | (b - b % 2 + 1 > high))),
-            lambda b: F.struct(F.lit(level).alias("level"), b.cast("long").alias("block"))))
-    return F.explode(F.concat(*found))
+    hubs = day["hub"].combine_chunks().dictionary_encode()
+    planned, lands, n = (day[c].to_numpy(zero_copy_only=False) for c in ("planned", "arriving", "n"))
+    moments, actual = np.unique(day["actual"].to_numpy(), return_inverse=True)
+    planned = planned - planned.min()
+    minute = hubs.indices.to_numpy().astype(np.int64) * (planned.max() + longest + 2) + planned
+    place = minute * (len(moments) + 1) + actual
+    order = np.argsort(place[~lands])
+    departures, before = place[~lands][order], np.concatenate(([0], np.cumsum(n[~lands][order])))
+    count = lambda at, moment: before[np.searchsorted(departures, at * (len(moments) + 1) + moment)]
+    first, late, many, at_hub = minute[lands], actual[lands], n[lands], hubs.indices.to_numpy()[lands]
+    pairs, missed = many * (count(first + longest + 1, 0) - count(first + shortest, 0)), np.zeros(len(first), np.int64)
+    for wait in range(shortest, longest + 1):
+        missed += many * (count(first + wait, late) - count(first + wait, 0))
+    total = lambda values: [int(values[at_hub == i].sum()) for i in range(len(hubs.dictionary))]
+    return pa.table({"hub": hubs.dictionary, "connections": total(pairs), "missed": total(missed)})
 
 
 def missed_connections(fl: DataFrame, shortest: int = 30, longest: int = 180) -> DataFrame:
@@ -35,37 +43,22 @@ def missed_connections(fl: DataFrame, shortest: int = 30, longest: int = 180) ->
     Returns hub, connections, missed and missed_share; a hub without a connection
     has no row. Flights without scheduled times take no part; repeated rows count.
 
-    Pairs are counted, never formed. A departure is filed under every aligned block
-    of minutes that holds its scheduled time, and an arrival asks the few blocks that
-    make up its span of departures. In a block, sorted by actual time, the departures
-    before an arrival are a running sum, so that the work grows with the flights and
-    a busy hub or day is spread over many tasks.
+    Pairs are counted, never formed. Flights of equal planned and actual time are one
+    row with their number, and the rows of one day meet in one place.
     """
-    levels = (longest - shortest + 1).bit_length()
-    done, key = completed_flights(fl), ["hub", "flight_date", "level", "block"]
+    done = completed_flights(fl)
     arrive, leave = clock_minutes("crs_arr_time"), clock_minutes("crs_dep_time")
-
-    def counted(flights: DataFrame, blocks: Column, weight: str) -> DataFrame:
-        times = flights.groupBy("hub", "flight_date", "planned", "actual").agg(F.count("*").alias("n"))
-        at = times.select("hub", "flight_date", "actual", "n", blocks.alias("at"))
-        return at.select("hub", "flight_date", "at.*", "actual",
-                         *[(F.col("n") if c == weight else F.lit(0).cast("long")).alias(c) for c in ("arriving", "leaving")])
-
     arrivals = done.filter(F.col("crs_arr_time") > F.col("crs_dep_time")).select(
-        F.col("dest").alias("hub"), "flight_date", arrive.alias("planned"), (arrive + F.col("arr_delay")).alias("actual"))
+        F.col("dest").alias("hub"), "flight_date", F.lit(True).alias("arriving"), arrive.alias("planned"),
+        (arrive + F.col("arr_delay")).alias("actual"))
     departures = done.filter(F.col("crs_dep_time").isNotNull()).select(
-        F.col("origin").alias("hub"), "flight_date", leave.alias("planned"), (leave + F.col("dep_delay")).alias("actual"))
-    planned = F.col("planned")
-    every = F.explode(F.array(*[F.struct(F.lit(v).alias("level"), F.floor(planned / (1 << v)).alias("block"))
-                                for v in range(levels)]))
-    events = (counted(arrivals, _blocks(planned + shortest, planned + longest, levels), "arriving")
-              .unionByName(counted(departures, every, "leaving"))
-              .filter(F.col("hub").isNotNull() & F.col("flight_date").isNotNull()))
-    # At equal times arrivals come first: who lands at the minute of departure still catches the flight.
-    ran = running_aggregates(events, key, ["actual", F.desc("arriving")], {"left": ("sum", F.col("leaving"))})
-    per_block = ran.groupBy(*key).agg(
-        (F.sum("arriving") * F.sum("leaving")).alias("connections"), F.sum(F.col("arriving") * F.col("left")).alias("missed"))
-    return (per_block.groupBy("hub").agg(F.sum("connections").alias("connections"), F.sum("missed").alias("missed"))
+        F.col("origin").alias("hub"), "flight_date", F.lit(False).alias("arriving"), leave.alias("planned"),
+        (leave + F.col("dep_delay")).alias("actual"))
+    times = (arrivals.unionByName(departures).filter(F.col("hub").isNotNull() & F.col("flight_date").isNotNull())
+             .groupBy("hub", "flight_date", "arriving", "planned", "actual").agg(F.count("*").alias("n")))
+    per_day = times.groupBy("flight_date").applyInArrow(
+        lambda day: _count_connections(day, shortest, longest), "hub string, connections long, missed long")
+    return (per_day.groupBy("hub").agg(F.sum("connections").alias("connections"), F.sum("missed").alias("missed"))
             .filter("connections > 0").withColumn("missed_share", F.col("missed") / F.col("connections")))
 
 
