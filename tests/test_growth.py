@@ -67,6 +67,16 @@ def test_busy_hub_is_paired_in_pieces(spark):
     assert Counter(map(tuple, got.collect())) == Counter(map(tuple, every.select(*got.columns).collect())) and got.count() > 9
 
 
+def test_tf_idf_of_common_and_rare_terms(spark, monkeypatch):
+    monkeypatch.setattr(text, "COMMON", 2)
+    words = ["a b b", "a c", "a b", "a d d d", None]
+    docs = spark.createDataFrame(list(enumerate(words)), "doc_id long, text string")
+    df = Counter(w for t in words for w in set((t or "").split()))
+    want = {(i, w): (n, n * math.log(6 / (df[w] + 1))) for i, t in enumerate(words) for w, n in Counter((t or "").split()).items()}
+    got = {(r.doc_id, r.term): (r.tf, r.tfidf) for r in text.tf_idf(docs).collect()}
+    assert got.keys() == want.keys() and all(got[k] == pytest.approx(want[k]) for k in want)
+
+
 def test_parts_hold_few_rows(spark):
     assert max(models.spread(spark.range(1000, numPartitions=1), 100).rdd.glom().map(len).collect()) <= 150
     assert models.spread(spark.range(10, numPartitions=2), 100).rdd.getNumPartitions() == 2
