@@ -410,12 +410,15 @@ def topics(docs: DataFrame, vocab: list[str], k: int = 10, iterations: int = 10,
     topic mixture is written to ``mixture_path``.
     """
     cv = CountVectorizerModel.from_vocabulary(vocab, inputCol="tokens", outputCol="features")
-    data = cv.transform(token_column(docs)).select("doc_id", "features")
-    model = LDA(k=k, maxIter=iterations, seed=seed).fit(data)
-    ll, lp = float(model.logLikelihood(data)), float(model.logPerplexity(data))
-    if mixture_path:
-        (model.transform(data).select("doc_id", vector_to_array("topicDistribution").alias("mixture"))
-              .write.parquet(mixture_path))
+    # Every iteration reads the counts again, so the texts are tokenised once before.
+    with kept(cv.transform(token_column(docs)).select("doc_id", "features")) as data:
+        model = LDA(k=k, maxIter=iterations, seed=seed).fit(data)
+        tokens = data.agg(F.sum(F.aggregate(vector_to_array("features"), F.lit(0.0), lambda total, n: total + n))).first()[0]
+        ll = float(model.logLikelihood(data))
+        lp = -ll / tokens if tokens else float("nan")
+        if mixture_path:
+            (model.transform(data).select("doc_id", vector_to_array("topicDistribution").alias("mixture"))
+                  .write.parquet(mixture_path))
     desc = model.describeTopics(10)
     terms = F.array(*[F.lit(t) for t in vocab])
     out = (desc.select("topic", F.posexplode(F.arrays_zip("termIndices", "termWeights")).alias("r", "z"))

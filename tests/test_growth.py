@@ -80,3 +80,11 @@ def test_tf_idf_of_common_and_rare_terms(spark, monkeypatch):
 def test_parts_hold_few_rows(spark):
     assert max(models.spread(spark.range(1000, numPartitions=1), 100).rdd.glom().map(len).collect()) <= 150
     assert models.spread(spark.range(10, numPartitions=2), 100).rdd.getNumPartitions() == 2
+
+
+def test_topics_read_texts_once(spark):
+    docs = spark.createDataFrame([(i, "a b c a" if i % 2 else "c d") for i in range(20)], "doc_id long, text string")
+    calls = spark.sparkContext.accumulator(0)
+    seen = F.udf(lambda t: (calls.add(1), t)[1])
+    _, likelihood, perplexity = models.topics(docs.withColumn("text", seen("text")), list("abcd"), k=2, iterations=3)
+    assert calls.value == 20 and perplexity == pytest.approx(-likelihood / 60)
