@@ -77,6 +77,13 @@ def test_tf_idf_of_common_and_rare_terms(spark, monkeypatch):
     assert got.keys() == want.keys() and all(got[k] == pytest.approx(want[k]) for k in want)
 
 
+def test_terms_are_counted_where_the_text_is(spark):
+    docs = spark.createDataFrame([(1, "a b a"), (1, "a")], "doc_id long, text string")
+    counts = text.term_counts(docs)
+    assert _plan(counts).count("Exchange") == 1 and "term" not in _plan(counts).split("Exchange")[1]
+    assert {tuple(r) for r in counts.collect()} == {(1, "a", 3), (1, "b", 1)}
+
+
 def test_parts_hold_few_rows(spark):
     assert max(models.spread(spark.range(1000, numPartitions=1), 100).rdd.glom().map(len).collect()) <= 150
     assert models.spread(spark.range(10, numPartitions=2), 100).rdd.getNumPartitions() == 2
