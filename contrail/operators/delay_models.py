@@ -6,11 +6,8 @@ works on that persisted table.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.ml import Estimator, Pipeline
 from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -19,7 +16,7 @@ from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, LinearReg
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from contrail.operators.models import NUMERIC, delay_examples, feature_stages
+from contrail.operators.models import NUMERIC, delay_examples, feature_stages, kept, spread
 
 #: Causes of a late arrival; of equal minutes the first counts.
 CAUSES = ("carrier", "weather", "nas", "security", "late_aircraft")
@@ -34,16 +31,6 @@ def tree_models() -> dict[str, dict[str, Estimator]]:
             "minutes": {"tree": DecisionTreeRegressor(**tree), "forest": RandomForestRegressor(**forest), "boosted": GBTRegressor(**boosted)}}
 
 
-@contextmanager
-def kept(df: DataFrame) -> Iterator[DataFrame]:
-    """``df``, computed once for all that is done with it inside the block."""
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        yield df
-    finally:
-        df.unpersist()
-
-
 def main_cause() -> Column:
     """The place in CAUSES of the cause with the most minutes, or null if none has any."""
     minutes = F.array(*[F.coalesce(F.col(f"{c}_delay").cast("double"), F.lit(0.0)) for c in CAUSES])
@@ -90,7 +77,7 @@ def compare_trees(fl: DataFrame) -> DataFrame:
     late, minutes = (F.col("arr_delay") >= LATE_MINUTES).cast("double"), F.col("arr_delay") - F.col("dep_delay")
     rows = VectorAssembler(inputCols=NUMERIC, outputCol="features", handleInvalid="keep").transform(
         delay_examples(fl)).select("features", "_train", "arr_delay", "dep_delay", late.alias("late"), minutes.alias("minutes"))
-    with kept(rows) as rows:
+    with kept(spread(rows)) as rows:
         scored, found, trees = rows.filter("not _train"), [], tree_models()
         for task, models in trees.items():
             for name, estimator in models.items():
