@@ -210,7 +210,7 @@ def boosted_delay_regression(fl: DataFrame) -> DataFrame:
     train, test = split_by_year(delay_examples(fl), label="arr_delay")
     gain = F.col("arr_delay") - F.col("dep_delay")
     gbt = GBTRegressor(labelCol="_gain", predictionCol="_gain_pred", maxIter=10, seed=1)
-    model = Pipeline(stages=[*feature_stages(categorical=False), gbt]).fit(train.withColumn("_gain", gain))
+    model = Pipeline(stages=[*feature_stages(categorical=False), gbt]).fit(spread(train.withColumn("_gain", gain)))
     pred = model.transform(test).withColumn("prediction", F.col("_gain_pred") + F.col("dep_delay"))
     return _regression_metrics(pred, ["rmse", "r2"])
 
