@@ -451,21 +451,25 @@ def text_classifier(docs: DataFrame, labels: DataFrame, model_path: str) -> Data
 def tune_text_classifier(docs: DataFrame, labels: DataFrame, model_path: str | None = None,
                          features: Sequence[int] = (10, 100, 1000),
                          regs: Sequence[float] = (0.1, 0.01)) -> DataFrame:
-    """3-fold cross-validated grid over hashed features and regularisation, scored by ROC AUC."""
+    """3-fold cross-validated grid over hashed features and regularisation, scored by ROC AUC.
+
+    The texts are tokenised and hashed once for each number of features; all fits read the vectors.
+    """
     toks = token_column(docs).select("doc_id", "tokens")
     train = toks.join(labels.select("doc_id", F.col("quality").cast("double").alias("label"))
                       .filter(F.col("label").isNotNull()), "doc_id")
-    pipe = text_pipeline()
-    htf, lr = pipe.getStages()
-    grid = ParamGridBuilder().addGrid(htf.numFeatures, list(features)).addGrid(lr.regParam, list(regs)).build()
-    cv = CrossValidator(estimator=pipe, estimatorParamMaps=grid, numFolds=3, seed=1,
+    hashers = {f"features_{n}": HashingTF(inputCol="tokens", outputCol=f"features_{n}", numFeatures=n) for n in features}
+    lr = text_pipeline().getStages()[-1]
+    grid = ParamGridBuilder().addGrid(lr.featuresCol, list(hashers)).addGrid(lr.regParam, list(regs)).build()
+    cv = CrossValidator(estimator=lr, estimatorParamMaps=grid, numFolds=3, seed=1,
                         evaluator=BinaryClassificationEvaluator(metricName="areaUnderROC"))
-    model = cv.fit(train)
-    rows = [(int(pm[htf.numFeatures]), float(pm[lr.regParam]), float(m))
+    with kept(PipelineModel(list(hashers.values())).transform(train).select("label", *hashers)) as vectors:
+        model = cv.fit(vectors)
+    rows = [(hashers[pm[lr.featuresCol]].getNumFeatures(), float(pm[lr.regParam]), float(m))
             for pm, m in zip(grid, model.avgMetrics)]
     best = sorted(rows, key=lambda r: (-r[2], r[0], -r[1]))[0]
     if model_path:
-        model.bestModel.write().save(model_path)
+        PipelineModel([hashers[model.bestModel.getFeaturesCol()], model.bestModel]).write().save(model_path)
     return docs.sparkSession.createDataFrame(
         [(f, r, m, (f, r) == best[:2]) for f, r, m in rows],
         "features int, reg double, mean_auc double, chosen boolean")

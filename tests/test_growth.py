@@ -95,3 +95,14 @@ def test_topics_read_texts_once(spark):
     seen = F.udf(lambda t: (calls.add(1), t)[1])
     _, likelihood, perplexity = models.topics(docs.withColumn("text", seen("text")), list("abcd"), k=2, iterations=3)
     assert calls.value == 20 and perplexity == pytest.approx(-likelihood / 60)
+
+
+def test_tuned_text_model_reads_tokens(spark, tmp_path):
+    docs = spark.createDataFrame([(i, f"good w{i % 7}" if i % 2 else f"bad w{i % 5}") for i in range(80)], "doc_id long, text string")
+    calls = spark.sparkContext.accumulator(0)
+    seen = F.udf(lambda t: (calls.add(1), t)[1])
+    labels = docs.select("doc_id", (F.col("doc_id") % 2).alias("quality"))
+    rows = models.tune_text_classifier(docs.withColumn("text", seen("text")), labels, f"{tmp_path}/model", (10, 100)).collect()
+    assert len(rows) == 4 and sum(r.chosen for r in rows) == 1 and calls.value == 80
+    scored = PipelineModel.load(f"{tmp_path}/model").transform(models.token_column(docs))
+    assert scored.filter(F.col("prediction") == F.col("doc_id") % 2).count() > 70
