@@ -12,6 +12,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from contrail.operators import factors, flights, models, text
+from contrail.streaming import sinks
 
 DAY = datetime.date(2007, 5, 1)
 
@@ -106,3 +107,19 @@ def test_tuned_text_model_reads_tokens(spark, tmp_path):
     assert len(rows) == 4 and sum(r.chosen for r in rows) == 1 and calls.value == 80
     scored = PipelineModel.load(f"{tmp_path}/model").transform(models.token_column(docs))
     assert scored.filter(F.col("prediction") == F.col("doc_id") % 2).count() > 70
+
+
+def test_log_of_one_batch_or_snapshot_is_read_without_moving_it(spark, tmp_path):
+    root, write = f"{tmp_path}/log", sinks.update_log_sink(f"{tmp_path}/log")
+    rows = lambda *r: spark.createDataFrame(r, "k string, n int")
+    write(rows(("a", 1), (None, 2)), 0)
+    view = sinks.serving_view(spark, root, ["k"])
+    assert "Exchange" not in _plan(view) and set(map(tuple, view.collect())) == {("a", 1), (None, 2)}
+    write(rows((None, 3), ("b", 4)), 1)
+    newest = {("a", 1), (None, 3), ("b", 4)}
+    assert set(map(tuple, sinks.serving_view(spark, root, ["k"]).collect())) == newest
+    sinks.merge_log(spark, root, lambda log: sinks.newest_rows(log, ["k"]), 2)
+    view = sinks.serving_view(spark, root, ["k"])
+    assert "Exchange" not in _plan(view) and set(map(tuple, view.collect())) == newest
+    write(rows(("a", 5)), 2)
+    assert set(map(tuple, sinks.serving_view(spark, root, ["k"]).collect())) == {("a", 5), (None, 3), ("b", 4)}
