@@ -85,6 +85,16 @@ def test_terms_are_counted_where_the_text_is(spark):
     assert {tuple(r) for r in counts.collect()} == {(1, "a", 3), (1, "b", 1)}
 
 
+def test_terms_are_counted_in_parts_of_bounded_text(spark, monkeypatch):
+    monkeypatch.setattr(text, "TEXT_PART", 100)
+    docs = spark.createDataFrame([(i, "a b a") for i in range(100)] + [(0, "a"), (None, "b"), (None, "b c"), (1, None)], "doc_id long, text string")
+    counts = text.term_counts(docs)
+    assert counts.rdd.getNumPartitions() == 6
+    want = {(i, "a"): 2 for i in range(100)} | {(i, "b"): 1 for i in range(100)} | {(0, "a"): 3, (None, "b"): 2, (None, "c"): 1}
+    assert {(r.doc_id, r.term): r["count"] for r in counts.collect()} == want and counts.count() == len(want)
+    assert text.term_counts(docs.filter("false")).count() == 0
+
+
 def test_parts_hold_few_rows(spark):
     assert max(models.spread(spark.range(1000, numPartitions=1), 100).rdd.glom().map(len).collect()) <= 150
     assert models.spread(spark.range(10, numPartitions=2), 100).rdd.getNumPartitions() == 2
