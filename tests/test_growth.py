@@ -11,7 +11,7 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from contrail.operators import factors, flights, models, text
+from contrail.operators import factors, flights, models, stats, text
 from contrail.streaming import sinks
 
 DAY = datetime.date(2007, 5, 1)
@@ -133,3 +133,25 @@ def test_log_of_one_batch_or_snapshot_is_read_without_moving_it(spark, tmp_path)
     assert "Exchange" not in _plan(view) and set(map(tuple, view.collect())) == newest
     write(rows(("a", 5)), 2)
     assert set(map(tuple, sinks.serving_view(spark, root, ["k"]).collect())) == {("a", 5), (None, 3), ("b", 4)}
+
+
+@pytest.mark.parametrize("most", ["10m", "-1"])
+def test_rank_correlation_moves_different_values_not_rows(spark, most):
+    """The ranks are sent to all tasks if they are small, and joined by value if not, with the same result."""
+    rows = [(i % 7, float(i * i % 11), 0.0 if i % 3 else -0.0) for i in range(300)]
+    df = spark.createDataFrame(rows, "a int, b double, c double")
+    x = np.array(rows)
+    average = lambda v: np.array([(v < y).sum() + ((v == y).sum() + 1) / 2 for y in v])
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", most)
+    try:
+        ranks = stats.value_ranks(df, ["a", "b"]).persist()
+        assert ranks.count() == 7 + len(set(x[:, 1]))
+        assert ("SortMergeJoin" in _plan(stats.with_ranks(df, ["a", "b"], ranks))) == (most == "-1")
+        ranks.unpersist()
+        got = {(r.a, r.b, r.method): r.value for r in stats.correlations(df, ["a", "b", "c"]).collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert got["a", "b", "pearson"] == pytest.approx(np.corrcoef(x[:, 0], x[:, 1])[0, 1])
+    assert got["a", "b", "spearman"] == pytest.approx(np.corrcoef(average(x[:, 0]), average(x[:, 1]))[0, 1])
+    assert len(got) == 6 and all(math.isnan(v) for k, v in got.items() if "c" in k)
